@@ -11,7 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from prognos.operators.sites import SiteList
+from prognos.plans import accuracy as A_
+from prognos.plans import feeds as FD
+from prognos.plans import forecasts as F_
 from prognos.plans import reports as R
+from prognos.plans import sales as S_
+from prognos.plans import sites as ST
 from prognos.schemas import FEEDS
 from prognos.settings import run_settings
 from prognos.sources import load_tables
@@ -56,3 +61,165 @@ def recent_overrides(spark: SparkSession, source_dir: str) -> DataFrame:
 def month_to_date_error(spark: SparkSession, source_dir: str) -> DataFrame:
     t, s = load_tables(spark, source_dir), run_settings(spark)
     return R.month_to_date_error(t["sales_data"], t["predictions"], SiteList(t["monitored_restaurants"]), s.as_of)
+
+
+# Forecast history and revisions.
+
+def latest_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return F_.latest_forecast(load_tables(spark, source_dir)["predictions"])
+
+
+def latest_forecast_single(spark: SparkSession, source_dir: str) -> DataFrame:
+    return F_.latest_forecast_single(load_tables(spark, source_dir)["predictions"])
+
+
+def forecast_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return F_.forecast_version_history(load_tables(spark, source_dir)["predictions"])
+
+
+def first_last_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return F_.first_last_forecast(load_tables(spark, source_dir)["predictions"])
+
+
+def unusual_forecast_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return F_.unusual_forecast_history(load_tables(spark, source_dir)["predictions"])
+
+
+def unusual_forecast_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return F_.unusual_forecast_counts(load_tables(spark, source_dir)["predictions"])
+
+
+def drift_all_sites(spark: SparkSession, source_dir: str) -> DataFrame:
+    return F_.drift_all_sites(load_tables(spark, source_dir)["predictions"], run_settings(spark).as_of)
+
+
+def drift_trend_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trend labels for every run day from the first of the run's month to the run day."""
+    t, s = load_tables(spark, source_dir), run_settings(spark)
+    return F_.drift_trend_history(t["predictions"], SiteList(t["monitored_restaurants"]),
+                                  s.today.replace(day=1), s.today)
+
+
+def horizon_coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    t, s = load_tables(spark, source_dir), run_settings(spark)
+    return F_.horizon_coverage_gaps(t["predictions"], SiteList(t["monitored_restaurants"]), s.as_of)
+
+
+# Sales batches.
+
+def daily_sales_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S_.daily_sales_totals(load_tables(spark, source_dir)["sales_data"])
+
+
+def last_sales_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S_.last_sales_day(load_tables(spark, source_dir)["sales_data"])
+
+
+def sales_duplicate_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S_.sales_duplicate_batches(load_tables(spark, source_dir)["sales_data"])
+
+
+def late_sales_loads(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S_.late_sales_loads(load_tables(spark, source_dir)["sales_data"])
+
+
+def sales_days_without_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = load_tables(spark, source_dir)
+    return S_.sales_days_without_forecast(t["sales_data"], t["predictions"])
+
+
+def forecast_days_without_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = load_tables(spark, source_dir)
+    return S_.forecast_days_without_sales(t["sales_data"], t["predictions"])
+
+
+# Feed health.
+
+def feed_last_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    return FD.feed_last_run(feeds_of(load_tables(spark, source_dir)))
+
+
+def feed_run_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    return FD.feed_run_days(feeds_of(load_tables(spark, source_dir)))
+
+
+def stale_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = run_settings(spark)
+    return FD.stale_feeds(feeds_of(load_tables(spark, source_dir)), s.exclude, s.as_of)
+
+
+# Accuracy of forecasts and overrides.
+
+def daily_forecast_error(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = load_tables(spark, source_dir)
+    return A_.daily_forecast_error(t["sales_data"], t["predictions"])
+
+
+def monthly_error_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = load_tables(spark, source_dir)
+    return A_.monthly_error_history(t["sales_data"], t["predictions"])
+
+
+def rolling_sales_vs_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = load_tables(spark, source_dir)
+    return A_.rolling_sales_vs_forecast(t["sales_data"], t["predictions"])
+
+
+def forecast_error_by_lead_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = load_tables(spark, source_dir)
+    return A_.forecast_error_by_lead_time(t["sales_data"], t["predictions"])
+
+
+def first_vs_last_forecast_error(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = load_tables(spark, source_dir)
+    return A_.first_vs_last_forecast_error(t["sales_data"], t["predictions"])
+
+
+def latest_override(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A_.latest_override(load_tables(spark, source_dir)["user_predictions"])
+
+
+def override_vs_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = load_tables(spark, source_dir)
+    return A_.override_vs_forecast(t["user_predictions"], t["predictions"])
+
+
+def override_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = load_tables(spark, source_dir)
+    return A_.override_accuracy(t["user_predictions"], t["predictions"], t["sales_data"])
+
+
+def error_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = load_tables(spark, source_dir)
+    return A_.error_quantiles_approx(t["sales_data"], t["predictions"])
+
+
+# Sites and opening hours.
+
+FACT_TABLES = ("sales_data", "predictions", "predictions_by_hour", "supergroup_predictions",
+               "product_mix_predictions", "type_predictions", "user_predictions")
+
+
+def opening_hours_named(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = load_tables(spark, source_dir)
+    return ST.opening_hours_named(t["opening_hours"], t["restaurants"])
+
+
+def monitored_site_list(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = load_tables(spark, source_dir)
+    return ST.monitored_site_list(t["monitored_restaurants"], t["restaurants"])
+
+
+def unmatched_site_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = load_tables(spark, source_dir)
+    return ST.unmatched_site_names({name: t[name] for name in FACT_TABLES}, t["restaurants"])
+
+
+def opening_hours_changes_all_sites(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = load_tables(spark, source_dir)
+    return ST.opening_hours_changes_all_sites(t["opening_hours"], t["opening_hours_baseline"], t["restaurants"])
+
+
+def opening_hours_removed(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = load_tables(spark, source_dir)
+    return ST.opening_hours_removed(t["opening_hours"], t["opening_hours_baseline"], t["restaurants"])
