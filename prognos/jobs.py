@@ -8,18 +8,25 @@ under the session's warehouse folder and return what they wrote.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from prognos.functions import periods as P
 from prognos.operators.sites import SiteList
 from prognos.plans import accuracy as A_
+from prognos.plans import digest as D
 from prognos.plans import feeds as FD
 from prognos.plans import forecasts as F_
 from prognos.plans import reports as R
 from prognos.plans import sales as S_
 from prognos.plans import sites as ST
-from prognos.schemas import FEEDS
+from prognos.schemas import FEEDS, OPENING_HOURS
 from prognos.settings import run_settings
-from prognos.sources import load_tables
+from prognos.sinks import output_root, partition_path, read_run, write_run_dynamic, write_run_partition
+from prognos.sources import fs, load_tables
+from prognos.sources.snapshot import snapshot_summary, stage_snapshot
 
 
 def feeds_of(tables) -> dict[str, DataFrame]:
@@ -223,3 +230,106 @@ def opening_hours_changes_all_sites(spark: SparkSession, source_dir: str) -> Dat
 def opening_hours_removed(spark: SparkSession, source_dir: str) -> DataFrame:
     t = load_tables(spark, source_dir)
     return ST.opening_hours_removed(t["opening_hours"], t["opening_hours_baseline"], t["restaurants"])
+
+
+# Runs that write: snapshot, digest, report tables, backfill and baseline refresh.
+
+def _snapshot_root(spark: SparkSession, source_dir: str, run_date: dt.date) -> str:
+    return f"{output_root(spark, source_dir)}/snapshots/run_date={run_date.isoformat()}"
+
+
+def source_snapshot_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage every source table for the run day; returns row counts of the snapshot."""
+    s = run_settings(spark)
+    root = _snapshot_root(spark, source_dir, s.today)
+    stage_snapshot(spark, source_dir, root)
+    return snapshot_summary(spark, root)
+
+
+def digest_table(spark: SparkSession, source_dir: str) -> str:
+    return f"{output_root(spark, source_dir)}/daily_digest"
+
+
+def daily_digest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compute the run's digest, store it as its run_date partition and return what was stored."""
+    s = run_settings(spark)
+    table = digest_table(spark, source_dir)
+    write_run_dynamic(D.daily_digest(load_tables(spark, source_dir), s), table)
+    return read_run(spark, table, s.today, D.DIGEST_SCHEMA)
+
+
+def digest_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the digest for every run day from the first of the run's month to the run day.
+
+    Each day is one job writing one partition; a day whose partition exists was
+    committed in full by an earlier attempt and is skipped, so a restarted
+    backfill resumes where it stopped.
+    """
+    s = run_settings(spark)
+    table = digest_table(spark, source_dir)
+    tables = load_tables(spark, source_dir)
+    days = F_.run_days(s.today.replace(day=1), s.today)
+    for day in days:
+        if fs.exists(spark, partition_path(table, day)):
+            continue
+        run = s.at(dt.datetime.combine(day, s.as_of.time()))
+        write_run_dynamic(D.daily_digest(tables, run), table)
+    parts = [read_run(spark, table, day, D.DIGEST_SCHEMA) for day in days]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def point_in_time_digest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replay the run's digest using only rows issued, entered or loaded by its as_of."""
+    s = run_settings(spark)
+    return D.daily_digest(D.as_of_view(load_tables(spark, source_dir), s.as_of), s)
+
+
+REPORT_TABLES_SCHEMA = "report string, run_date date, rows bigint"
+
+
+def report_tables_write(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write each of the seven reports to its own run_date-partitioned table.
+
+    The reports read the run's snapshot. An empty report leaves an empty
+    partition. Returns the number of rows stored per report, counted from the
+    written partitions.
+    """
+    s = run_settings(spark)
+    root = _snapshot_root(spark, source_dir, s.today)
+    stage_snapshot(spark, source_dir, root)
+    reports = D.compute_reports(load_tables(spark, root), s)
+    counts = []
+    for name, df in reports.items():
+        table = f"{output_root(spark, source_dir)}/reports/{name}"
+        path = write_run_partition(df.withColumn("run_date", P.date_lit(s.today)), table, s.today)
+        counts.append(spark.read.parquet(path).agg(
+            F.lit(name).alias("report"), P.date_lit(s.today).alias("run_date"),
+            F.count(F.lit(1)).alias("rows")))
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+def baseline_table(spark: SparkSession, source_dir: str) -> str:
+    return f"{output_root(spark, source_dir)}/opening_hours_baseline"
+
+
+def opening_hours_baseline_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accept the reported opening-hours changes: the live table becomes the new baseline.
+
+    Runs only after the day's digest is stored (computing it first if needed).
+    The new baseline is written as a new version folder that counts only once
+    Spark committed it, so readers see the old baseline or the new one, never
+    a mixture. Returns the rows of the new baseline.
+    """
+    s = run_settings(spark)
+    if not fs.exists(spark, partition_path(digest_table(spark, source_dir), s.today)):
+        daily_digest(spark, source_dir)
+    live = load_tables(spark, source_dir)["opening_hours"]
+    target = f"{baseline_table(spark, source_dir)}/version={s.today.isoformat()}"
+    live.write.mode("overwrite").parquet(target)
+    return spark.read.schema(OPENING_HOURS).parquet(target)
