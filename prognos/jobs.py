@@ -27,6 +27,9 @@ from prognos.settings import run_settings
 from prognos.sinks import output_root, partition_path, read_run, write_run_dynamic, write_run_partition
 from prognos.sources import fs, load_tables
 from prognos.sources.snapshot import snapshot_summary, stage_snapshot
+from prognos.streaming import jobs as SJ
+from prognos.streaming.sources import read_stream
+from prognos.streaming.table import VersionedTable
 
 
 def feeds_of(tables) -> dict[str, DataFrame]:
@@ -333,3 +336,65 @@ def opening_hours_baseline_refresh(spark: SparkSession, source_dir: str) -> Data
     target = f"{baseline_table(spark, source_dir)}/version={s.today.isoformat()}"
     live.write.mode("overwrite").parquet(target)
     return spark.read.schema(OPENING_HOURS).parquet(target)
+
+
+# Streams, driven until the data available at start is processed.
+
+def _stream_root(spark: SparkSession, source_dir: str, name: str) -> str:
+    return f"{output_root(spark, source_dir)}/streams/{name}"
+
+
+def _sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    if not fs.exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def feed_freshness_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Last issue date of every feed per site, maintained by a stateful stream."""
+    root = _stream_root(spark, source_dir, "feed_freshness")
+    feeds = {feed: read_stream(spark, source_dir, table) for feed, table in FEEDS}
+    table = VersionedTable(spark, f"{root}/table", SJ.FRESHNESS_SCHEMA, ["restaurant"])
+    SJ.run_available(SJ.feed_freshness_stream(feeds, run_settings(spark).exclude, table, f"{root}/checkpoint"))
+    return table.read()
+
+
+ALERT_SCHEMA = ("id bigint, restaurant string, date date, created_at timestamp_ntz, "
+                "total_gross decimal(18,2), percentage_difference decimal(18,2)")
+OVERRIDE_ALERT_SCHEMA = ("id bigint, date date, restaurant string, user_prediction decimal(18,2), "
+                         "comment string, created_at timestamp_ntz")
+
+
+def unusual_forecasts_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Alerts for arriving forecast versions of monitored sites with a change beyond ±50 %."""
+    root = _stream_root(spark, source_dir, "unusual_forecasts")
+    sites = SiteList(load_tables(spark, source_dir)["monitored_restaurants"])
+    SJ.run_available(SJ.forecast_alert_stream(read_stream(spark, source_dir, "predictions"), sites,
+                                              f"{root}/alerts", f"{root}/checkpoint"))
+    return _sink(spark, f"{root}/alerts", ALERT_SCHEMA)
+
+
+def override_alert_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every manual override of a monitored site, forwarded once as it is entered."""
+    root = _stream_root(spark, source_dir, "override_alerts")
+    sites = SiteList(load_tables(spark, source_dir)["monitored_restaurants"])
+    SJ.run_available(SJ.override_alert_stream(read_stream(spark, source_dir, "user_predictions"), sites,
+                                              f"{root}/alerts", f"{root}/checkpoint"))
+    return _sink(spark, f"{root}/alerts", OVERRIDE_ALERT_SCHEMA)
+
+
+def daily_sales_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-site daily sales totals maintained while POS batches arrive."""
+    root = _stream_root(spark, source_dir, "daily_sales")
+    table = VersionedTable(spark, f"{root}/table", SJ.DAILY_SALES_SCHEMA, ["restaurant", "gastronomic_day"])
+    SJ.run_available(SJ.daily_sales_stream(read_stream(spark, source_dir, "sales_data"), table, f"{root}/checkpoint"))
+    return table.read()
+
+
+def latest_forecast_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The table of current forecasts, merged batch by batch from arriving versions."""
+    root = _stream_root(spark, source_dir, "current_forecasts")
+    table = VersionedTable(spark, f"{root}/table", SJ.CURRENT_FORECAST_SCHEMA, ["restaurant", "date"])
+    SJ.run_available(SJ.latest_forecast_upsert(read_stream(spark, source_dir, "predictions"), table,
+                                               f"{root}/checkpoint"))
+    return table.read()

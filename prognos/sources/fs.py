@@ -31,3 +31,16 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 def source_tag(source_dir: str) -> str:
     """A short stable name for a source folder, used to keep outputs of different sources apart."""
     return "src-" + hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:10]
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    p, fs = _path(spark, path)
+    return bool(fs.getFileStatus(p).isDirectory())
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty if it does not exist)."""
+    p, fs = _path(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p)]
