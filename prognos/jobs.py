@@ -262,16 +262,22 @@ def daily_digest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def digest_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild the digest for every run day from the first of the run's month to the run day.
+    """Rebuild the digest for every run day from the first of the run's month to the run day."""
+    s = run_settings(spark)
+    return backfill_digest(spark, source_dir, F_.run_days(s.today.replace(day=1), s.today))
+
+
+def backfill_digest(spark: SparkSession, source_dir: str, days: list[dt.date]) -> DataFrame:
+    """Compute and store the digest of each run day in ``days``; return their rows.
 
-    Each day is one job writing one partition; a day whose partition exists was
-    committed in full by an earlier attempt and is skipped, so a restarted
-    backfill resumes where it stopped.
+    Each day is one job writing one partition, committed atomically by Spark's
+    dynamic partition overwrite. A day whose partition exists was committed in
+    full by an earlier attempt and is skipped, so a restarted backfill resumes
+    where it stopped.
     """
     s = run_settings(spark)
     table = digest_table(spark, source_dir)
     tables = load_tables(spark, source_dir)
-    days = F_.run_days(s.today.replace(day=1), s.today)
     for day in days:
         if fs.exists(spark, partition_path(table, day)):
             continue
