@@ -7,6 +7,8 @@ ANSI mode, so a plain ``/`` by zero raises; every ratio goes through
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -70,6 +72,11 @@ def trend_label(mean: Column) -> Column:
 
 
 def beyond(c: Column | str, threshold: float) -> Column:
-    """Strictly outside ±threshold. Written as an OR so parquet can skip row groups."""
+    """Strictly outside ±threshold.
+
+    Written as an OR of comparisons with exact decimal literals, so the column
+    is not wrapped in a cast and the predicate is pushed into parquet scans.
+    """
     col = F.col(c) if isinstance(c, str) else c
-    return (col > F.lit(threshold)) | (col < F.lit(-threshold))
+    limit = Decimal(str(threshold))
+    return (col > F.lit(limit)) | (col < F.lit(-limit))

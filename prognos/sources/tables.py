@@ -47,9 +47,9 @@ def load_table(spark: SparkSession, root: str, name: str,
     Catalyst still prunes columns and pushes filters into it.
     """
     declared = schema if schema is not None else SOURCE_SCHEMAS[name]
-    path = table_path(root, name)
-    check_schema(name, spark.read.parquet(path).schema, declared)
-    return spark.read.schema(declared).parquet(path)
+    df = spark.read.parquet(table_path(root, name))
+    check_schema(name, df.schema, declared)
+    return df.select(*[f.name for f in declared.fields])
 
 
 class Tables(Mapping[str, DataFrame]):
