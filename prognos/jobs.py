@@ -17,6 +17,7 @@ from prognos.functions import periods as P
 from prognos.operators.sites import SiteList
 from prognos.plans import accuracy as A_
 from prognos.plans import digest as D
+from prognos.plans import digest_history as H
 from prognos.plans import feeds as FD
 from prognos.plans import forecasts as F_
 from prognos.plans import reports as R
@@ -267,22 +268,23 @@ def digest_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     return backfill_digest(spark, source_dir, F_.run_days(s.today.replace(day=1), s.today))
 
 
-def backfill_digest(spark: SparkSession, source_dir: str, days: list[dt.date]) -> DataFrame:
+def backfill_digest(spark: SparkSession, source_dir: str, days: list[dt.date],
+                    chunk_days: int | None = None) -> DataFrame:
     """Compute and store the digest of each run day in ``days``; return their rows.
 
-    Each day is one job writing one partition, committed atomically by Spark's
-    dynamic partition overwrite. A day whose partition exists was committed in
-    full by an earlier attempt and is skipped, so a restarted backfill resumes
-    where it stopped.
+    Days are computed ``chunk_days`` at a time (``spark.prognos.backfillChunkDays``,
+    default 31) as one plan over a run-day column, and each chunk is one job
+    whose partitions Spark swaps in only at commit. A day whose partition
+    exists was therefore committed in full and is skipped, so a restarted
+    backfill redoes at most the chunk that was running.
     """
     s = run_settings(spark)
     table = digest_table(spark, source_dir)
     tables = load_tables(spark, source_dir)
-    for day in days:
-        if fs.exists(spark, partition_path(table, day)):
-            continue
-        run = s.at(dt.datetime.combine(day, s.as_of.time()))
-        write_run_dynamic(D.daily_digest(tables, run), table)
+    todo = [day for day in days if not fs.exists(spark, partition_path(table, day))]
+    size = chunk_days or int(spark.conf.get("spark.prognos.backfillChunkDays", "31"))
+    for start in range(0, len(todo), max(1, size)):
+        write_run_dynamic(H.digest_over_days(tables, s, todo[start:start + size]), table)
     parts = [read_run(spark, table, day, D.DIGEST_SCHEMA) for day in days]
     out = parts[0]
     for p in parts[1:]:
