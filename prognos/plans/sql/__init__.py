@@ -29,7 +29,20 @@ def available() -> list[str]:
 
 
 def reference_sql(name: str, settings: RunSettings | None = None) -> str:
-    """The reference statement ``name`` with the run settings filled in."""
+    """The reference statement ``name`` with the run settings filled in.
+
+    A statement may embed another one as ``${report_<name>}``, which is how
+    the digest statement is assembled from the seven report statements.
+    """
     s = settings or RunSettings()
     text = (_DIR / f"{name}.sql").read_text(encoding="utf-8")
-    return Template(text).substitute(as_of=s.as_of.isoformat(sep=" "), exclude=sql_literal_list(s.exclude))
+    values = {"as_of": s.as_of.isoformat(sep=" "), "exclude": sql_literal_list(s.exclude)}
+    for other in available():
+        marker = "${report_" + other + "}"
+        if marker in text:
+            values["report_" + other] = _strip_comments(reference_sql(other, s))
+    return Template(text).substitute(values)
+
+
+def _strip_comments(sql: str) -> str:
+    return "\n".join(line for line in sql.splitlines() if not line.lstrip().startswith("--"))
