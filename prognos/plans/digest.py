@@ -62,7 +62,8 @@ def payload(df: DataFrame) -> F.Column:
     """The row's columns other than ``sn`` as a JSON object.
 
     Timestamps are written in their SQL text form (``2026-11-30 03:10:16``),
-    dates as ``yyyy-MM-dd``, amounts as JSON numbers; NULL fields are left out.
+    dates as ``yyyy-MM-dd``, amounts as JSON numbers and NULL fields as
+    ``null``, so every payload has the same keys within a section.
     """
     fields = []
     for f in df.schema.fields:
@@ -72,7 +73,7 @@ def payload(df: DataFrame) -> F.Column:
         if isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType)):
             c = c.cast("string")
         fields.append(c.alias(f.name))
-    return F.to_json(F.struct(*fields))
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
 def _numbered(name: str, report: DataFrame, sites: SiteList) -> DataFrame:
