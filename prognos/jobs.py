@@ -20,6 +20,7 @@ from prognos.plans import digest as D
 from prognos.plans import digest_history as H
 from prognos.plans import feeds as FD
 from prognos.plans import forecasts as F_
+from prognos.plans import quality as Q
 from prognos.plans import reports as R
 from prognos.plans import sales as S_
 from prognos.plans import sites as ST
@@ -406,3 +407,22 @@ def latest_forecast_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     SJ.run_available(SJ.latest_forecast_upsert(read_stream(spark, source_dir, "predictions"), table,
                                                f"{root}/checkpoint"))
     return table.read()
+
+
+# Data-quality checks.
+
+def double_override_submissions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.double_override_submissions(load_tables(spark, source_dir)["user_predictions"])
+
+
+def late_forecast_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.late_forecast_runs(load_tables(spark, source_dir)["predictions"], run_settings(spark).as_of.time())
+
+
+def tied_latest_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.tied_latest_versions(load_tables(spark, source_dir)["predictions"])
+
+
+def opening_hours_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = load_tables(spark, source_dir)
+    return Q.opening_hours_overlaps(t["opening_hours"], t["restaurants"])
