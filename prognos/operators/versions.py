@@ -76,10 +76,44 @@ def first_last(df: DataFrame, value: str = "total_gross", keys: Sequence[str] =
     return df.groupBy(*keys).agg(*aggs)
 
 
+def issue_bucket(order: str = "created_at") -> Column:
+    """The issue hour of a version as sortable text; unknown issue times sort last.
+
+    Built from the wall-clock fields of the zone-less timestamp, so bucket
+    order equals time order in any session zone.
+    """
+    return F.coalesce(F.date_format(F.col(order), "yyyy-MM-dd HH"), F.lit("~"))
+
+
 def version_history(df: DataFrame, value: str = "total_gross", keys: Sequence[str] = KEY,
                     order: str = "created_at", tie_breaker: str = "id") -> DataFrame:
-    """Every version numbered 1.. within its key, with the previous ``value``."""
-    w = Window.partitionBy(*keys).orderBy(F.col(order).asc_nulls_last(), F.col(tie_breaker).asc())
-    return (df.withColumn("version_no", F.row_number().over(w).cast("bigint"))
-              .withColumn(f"previous_{value}", F.lag(value).over(w))
-              .withColumn("versions", F.count(F.lit(1)).over(Window.partitionBy(*keys)).cast("bigint")))
+    """Every version numbered 1.. within its key, with the previous ``value``.
+
+    A key is split into buckets by issue hour. Versions are numbered and
+    paired with their predecessor inside a bucket; the count and the last
+    value of each bucket, one small row per key and hour, then give every
+    bucket its offset and the value carried over from the bucket before. So
+    the largest sorted group is one key's versions of one hour, however many
+    versions the key has in total.
+    """
+    rows = df.withColumn("_bucket", issue_bucket(order))
+    bkeys = [*keys, "_bucket"]
+    w = Window.partitionBy(*bkeys).orderBy(F.col(order).asc_nulls_last(), F.col(tie_breaker).asc())
+    local = (rows.withColumn("_local", F.row_number().over(w))
+                 .withColumn("_prev", F.lag(value).over(w)))
+    per_bucket = rows.groupBy(*bkeys).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max_by(F.col(value), version_order(order, tie_breaker)).alias("_last"))
+    across = Window.partitionBy(*keys).orderBy("_bucket")
+    offsets = per_bucket.select(
+        *[F.col(k).alias(f"_b_{k}") for k in bkeys],
+        F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.lag("_last").over(across).alias("_carry"),
+        F.sum("_n").over(Window.partitionBy(*keys)).alias("_versions"))
+    cond = [local[k].eqNullSafe(offsets[f"_b_{k}"]) for k in bkeys]
+    joined = local.join(offsets, cond, "inner")
+    return joined.select(
+        *[local[c] for c in df.columns],
+        (F.col("_offset") + F.col("_local")).cast("bigint").alias("version_no"),
+        F.when(F.col("_local") == 1, F.col("_carry")).otherwise(F.col("_prev")).alias(f"previous_{value}"),
+        F.col("_versions").cast("bigint").alias("versions"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from prognos.functions import metrics as M
-from prognos.operators.versions import first_last, latest_single, latest_versions
+from prognos.operators.versions import first_last, issue_bucket, latest_single, latest_versions
 from prognos.plans.common import daily_sales
 from prognos.plans.reports import usable_error_pairs
 
@@ -105,32 +105,57 @@ def latest_override(overrides: DataFrame) -> DataFrame:
 def override_vs_forecast(overrides: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Each override beside the forecast version that was current when it was entered.
 
-    An as-of join written as one ordered pass: overrides and forecast versions
-    of a key are interleaved by time (a forecast issued at the very moment of
-    the override counts), and each override takes the last forecast seen so
-    far. No pairs are formed, so a key with many versions costs one sort.
+    An as-of match without forming pairs, split so that no task sorts all
+    versions of a key:
+
+    * Only forecast keys that have overrides take part.
+    * Within one issue hour of a key, overrides and forecast versions are
+      interleaved by time (a version issued at the very moment of the override
+      counts) and each override takes the last version seen so far.
+    * For versions of earlier hours, each hour is first reduced to its last
+      version; one ordered pass over these per-hour rows and the overrides of
+      the key gives the last version of any earlier hour.
+
+    The same-hour match wins, as it is later than anything of an earlier hour.
     """
-    fc = forecasts.where(F.col("created_at").isNotNull()).select(
-        "restaurant", "date", F.col("created_at").alias("t"), F.lit(0).alias("kind"), F.col("id").alias("seq"),
-        F.struct(F.col("id").alias("forecast_id"), F.col("total_gross").alias("forecast"),
-                 F.col("created_at").alias("forecast_created_at")).alias("fc"),
-        F.lit(None).cast("struct<override_id:bigint,override:decimal(18,2),override_created_at:timestamp_ntz>")
-        .alias("ov"))
-    ov = overrides.select(
-        "restaurant", "date", F.col("created_at").alias("t"), F.lit(1).alias("kind"), F.col("id").alias("seq"),
-        F.lit(None).cast("struct<forecast_id:bigint,forecast:decimal(18,2),forecast_created_at:timestamp_ntz>")
-        .alias("fc"),
-        F.struct(F.col("id").alias("override_id"), F.col("total_gross").alias("override"),
-                 F.col("created_at").alias("override_created_at")).alias("ov"))
-    w = (Window.partitionBy("restaurant", "date")
-         .orderBy(F.col("t").asc_nulls_first(), "kind", "seq")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    timeline = fc.unionByName(ov).withColumn("current", F.last("fc", ignorenulls=True).over(w))
-    matched = timeline.where(F.col("kind") == 1)
-    gap = M.round_half_up(M.pct_change("ov.override", "current.forecast"), 2).cast("decimal(38,2)")
-    return matched.select(F.col("ov.override_id").alias("override_id"), "restaurant", "date",
-                          F.col("ov.override").alias("override"),
-                          F.col("ov.override_created_at").alias("override_created_at"),
+    keys = ["restaurant", "date"]
+    fc_struct = F.struct(F.col("id").alias("forecast_id"), F.col("total_gross").alias("forecast"),
+                         F.col("created_at").alias("forecast_created_at"))
+    wanted = overrides.select(*keys).distinct()
+    fc = (forecasts.where(F.col("created_at").isNotNull()).join(wanted, keys, "left_semi")
+          .withColumn("_bucket", issue_bucket()))
+    ov = overrides.withColumn("_bucket", issue_bucket())
+    null_fc = F.lit(None).cast("struct<forecast_id:bigint,forecast:decimal(18,2),forecast_created_at:timestamp_ntz>")
+
+    # Same issue hour: one ordered pass per (key, hour).
+    timeline = (fc.select(*keys, "_bucket", F.col("created_at").alias("t"), F.lit(0).alias("kind"),
+                          F.col("id").alias("seq"), fc_struct.alias("fc"))
+                .unionByName(ov.select(*keys, "_bucket", F.col("created_at").alias("t"), F.lit(1).alias("kind"),
+                                       F.col("id").alias("seq"), null_fc.alias("fc"))))
+    hour = (Window.partitionBy(*keys, "_bucket").orderBy("t", "kind", "seq")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    same_hour = (timeline.withColumn("_same", F.last("fc", ignorenulls=True).over(hour))
+                 .where(F.col("kind") == 1).select(*keys, F.col("seq").alias("override_id"), "_same"))
+
+    # Earlier hours: the last version of every hour, then one pass per key.
+    last_of_hour = fc.groupBy(*keys, "_bucket").agg(
+        F.max_by(fc_struct, F.struct("created_at", "id")).alias("fc"))
+    hours = (last_of_hour.select(*keys, "_bucket", F.lit(1).alias("kind"), F.lit(None).cast("bigint").alias("seq"),
+                                 "fc")
+             .unionByName(ov.select(*keys, "_bucket", F.lit(0).alias("kind"), F.col("id").alias("seq"),
+                                    null_fc.alias("fc"))))
+    before = (Window.partitionBy(*keys).orderBy("_bucket", "kind", "seq")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    earlier = (hours.withColumn("_earlier", F.last("fc", ignorenulls=True).over(before))
+               .where(F.col("kind") == 0).select(F.col("seq").alias("override_id"), "_earlier"))
+
+    matched = (overrides.select(F.col("id").alias("override_id"), *keys, F.col("total_gross").alias("override"),
+                                F.col("created_at").alias("override_created_at"))
+               .join(same_hour.select("override_id", "_same"), "override_id", "left")
+               .join(earlier, "override_id", "left")
+               .withColumn("current", F.coalesce("_same", "_earlier")))
+    gap = M.round_half_up(M.pct_change("override", "current.forecast"), 2).cast("decimal(38,2)")
+    return matched.select("override_id", "restaurant", "date", "override", "override_created_at",
                           F.col("current.forecast_id").alias("forecast_id"),
                           F.col("current.forecast").alias("forecast"),
                           F.col("current.forecast_created_at").alias("forecast_created_at"),
