@@ -19,13 +19,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from prognos import __version__
 from prognos.session import warehouse_dir
 from prognos.sources.fs import source_tag
 
 
 def output_root(spark: SparkSession, source_dir: str) -> str:
-    """Where the jobs over ``source_dir`` keep their tables, under the warehouse."""
-    return f"{warehouse_dir(spark)}/{source_tag(source_dir)}"
+    """Where the jobs over ``source_dir`` keep their tables, under the warehouse.
+
+    The folder carries the library version: restartable jobs skip what is
+    already stored, which must never be output of an older version's logic.
+    """
+    return f"{warehouse_dir(spark)}/v{__version__}/{source_tag(source_dir)}"
 
 
 def partition_path(table: str, run_date: dt.date) -> str:
