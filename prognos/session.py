@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -40,22 +39,6 @@ def build_session(master: str | None = None, app_name: str = "prognos",
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the cluster.
-
-    It is read from ``spark.checkpoint.dir``. Only when that is unset (a local
-    session, as in tests) a fresh folder is made and registered.
-    """
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="prognos-checkpoint-")
-    spark.sparkContext.setCheckpointDir(configured)
-    return spark.sparkContext.getCheckpointDir() or configured
-
-
 def warehouse_dir(spark: SparkSession) -> str:
     """Root under which the jobs keep their output tables.
 
