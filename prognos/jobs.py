@@ -155,6 +155,10 @@ def feed_run_days(spark: SparkSession, source_dir: str) -> DataFrame:
     return FD.feed_run_days(feeds_of(load_tables(spark, source_dir)))
 
 
+def feed_gap_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    return FD.feed_gap_days(feeds_of(load_tables(spark, source_dir)))
+
+
 def stale_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
     s = run_settings(spark)
     return FD.stale_feeds(feeds_of(load_tables(spark, source_dir)), s.exclude, s.as_of)
@@ -201,6 +205,11 @@ def override_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
     return A_.override_accuracy(t["user_predictions"], t["predictions"], t["sales_data"])
 
 
+def override_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = load_tables(spark, source_dir)
+    return A_.override_effect(t["user_predictions"], t["predictions"], t["sales_data"])
+
+
 def error_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     t = load_tables(spark, source_dir)
     return A_.error_quantiles_approx(t["sales_data"], t["predictions"])

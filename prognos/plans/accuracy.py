@@ -178,6 +178,42 @@ def override_accuracy(overrides: DataFrame, forecasts: DataFrame, sales: DataFra
                  F.count(F.when(F.col("oe") < F.col("fe"), F.lit(1))).alias("override_better")))
 
 
+def override_effect(overrides: DataFrame, forecasts: DataFrame, sales: DataFrame) -> DataFrame:
+    """Per site and month: how much closer to sales the forecast would have been
+    had the latest override of each day replaced it.
+
+    A day counts when it has non-NULL net sales and a latest forecast with an
+    amount (versions tied on the latest issue time: highest id). The effective
+    forecast is the amount of the day's latest override where that has one, else
+    the forecast. Errors are absolute amounts, so both are measured against the
+    same sales on the same scale; ``reduction_pct`` is the share of the
+    forecast's error the overrides removed (negative when they made it worse).
+    """
+    keys = ["restaurant", "date"]
+    daily = (named_daily_sales(sales).where(F.col("sales").isNotNull())
+             .withColumnRenamed("gastronomic_day", "date"))
+    fc = (latest_single(forecasts, ties_col=None).where(F.col("total_gross").isNotNull())
+          .select(*keys, F.col("total_gross").alias("forecast")))
+    ov = (latest_override(overrides).where(F.col("total_gross").isNotNull())
+          .select(*keys, F.col("total_gross").alias("override")))
+    days = daily.join(fc, keys).join(ov, keys, "left")
+    scored = days.select(
+        "restaurant", F.trunc("date", "month").alias("month_start"), "override",
+        F.abs(F.col("sales") - F.col("forecast")).alias("fe"),
+        F.abs(F.col("sales") - F.coalesce("override", "forecast")).alias("ee"))
+    per_month = (scored.groupBy("restaurant", "month_start")
+                 .agg(F.count(F.lit(1)).alias("days"), F.count("override").alias("overridden_days"),
+                      F.sum("fe").cast("decimal(28,2)").alias("forecast_abs_error"),
+                      F.sum("ee").cast("decimal(28,2)").alias("effective_abs_error")))
+    reduction = F.col("forecast_abs_error") - F.col("effective_abs_error")
+    return per_month.select(
+        "restaurant", "month_start", "days", "overridden_days", "forecast_abs_error", "effective_abs_error",
+        reduction.cast("decimal(28,2)").alias("error_reduction"),
+        F.when(F.col("forecast_abs_error") != 0,
+               reduction.cast("double") / F.col("forecast_abs_error").cast("double") * 100)
+         .alias("reduction_pct"))
+
+
 def error_quantiles_approx(sales: DataFrame, forecasts: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of daily absolute error per site and month.
 

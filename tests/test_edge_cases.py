@@ -140,3 +140,38 @@ def test_repeated_monitored_name_keeps_first_position(spark):
                                                          {"site_pos": 2, "restaurant": "B"},
                                                          {"site_pos": 3, "restaurant": "A"}]))
     assert sorted(tuple(r) for r in s.all_sites().collect()) == [("A", 1), ("B", 2)]
+
+
+def test_feed_gap_days_lists_each_missing_day_once(spark):
+    from prognos.plans import feeds as FD
+    # Runs on the 1st (twice), 2nd, 5th and 7th; a NULL issue time and a NULL site count for nothing.
+    daily = fc(spark, [(1, "2024-03-03", "A", 1, "2024-03-01 03:00"), (2, "2024-03-04", "A", 1, "2024-03-01 23:59"),
+                       (3, "2024-03-04", "A", 1, "2024-03-02 03:00"), (4, "2024-03-06", "A", 1, "2024-03-05 03:00"),
+                       (5, "2024-03-08", "A", 1, "2024-03-07 03:00"), (6, "2024-03-08", "A", 1, None),
+                       (7, "2024-03-08", None, 1, "2024-03-03 03:00"), (8, "2024-03-02", "B", 1, "2024-03-01 03:00")])
+    empty = {feed: frame(spark, table, []) for feed, table in FEEDS if feed != "daily"}
+    rows = FD.feed_gap_days({"daily": daily, **empty}).orderBy("missing_day").collect()
+    assert [(r.feed, r.restaurant, r.missing_day, r.previous_run_day, r.next_run_day) for r in rows] == [
+        ("daily", "A", d("2024-03-03"), d("2024-03-02"), d("2024-03-05")),
+        ("daily", "A", d("2024-03-04"), d("2024-03-02"), d("2024-03-05")),
+        ("daily", "A", d("2024-03-06"), d("2024-03-05"), d("2024-03-07")),
+    ]
+
+
+def test_override_effect_replaces_forecast_only_where_an_override_has_an_amount(spark):
+    from prognos.plans import accuracy as A_
+    f = fc(spark, [(1, "2024-03-01", "A", 100, "2024-02-28 03:00"), (2, "2024-03-01", "A", 90, "2024-02-29 03:00"),
+                   (3, "2024-03-02", "A", 100, "2024-03-01 03:00"), (4, "2024-03-03", "A", 100, "2024-03-02 03:00")])
+    s = sales(spark, [("2024-03-01", "A", 60), ("2024-03-01", "A", 60), ("2024-03-02", "A", 100),
+                      ("2024-03-03", "A", 80), ("2024-03-04", "A", 50)])
+    ov = frame(spark, "user_predictions", [
+        {"id": 1, "date": d("2024-03-01"), "restaurant": "A", "total_gross": dec(130), "created_at": ts("2024-02-28 10:00")},
+        {"id": 2, "date": d("2024-03-01"), "restaurant": "A", "total_gross": dec(118), "created_at": ts("2024-02-29 10:00")},
+        {"id": 3, "date": d("2024-03-02"), "restaurant": "A", "total_gross": None, "created_at": ts("2024-03-01 10:00")},
+        {"id": 4, "date": d("2024-03-03"), "restaurant": "A", "total_gross": dec(70), "created_at": ts("2024-03-02 10:00")}])
+    (r,) = A_.override_effect(ov, f, s).collect()
+    # Day 1: sales 120, forecast 90 (error 30), override 118 (error 2). Day 2: no usable override, error 0.
+    # Day 3: forecast 100 (error 20), override 70 (error 10). Day 4 has no forecast.
+    assert (r.days, r.overridden_days) == (3, 2)
+    assert (r.forecast_abs_error, r.effective_abs_error, r.error_reduction) == (dec(50), dec(12), dec(38))
+    assert abs(r.reduction_pct - 76.0) < 1e-9
