@@ -1,7 +1,8 @@
 """The seven daily monitoring reports.
 
 Each report is a pure function of source DataFrames and run parameters: no
-I/O, no clock and no action besides the bounded size check of the site list.
+I/O, no clock and no action besides bounded reads of at most one row per
+monitored site (the size check of the site list, the trailing anchors).
 Every report covers all sites in one plan, so the number of scans and Spark
 jobs does not grow with the number of sites.
 """
@@ -133,13 +134,26 @@ def trailing_sales_vs_forecast(sales: DataFrame, forecasts: DataFrame, sites: Si
     a site lacking either side gets no row. The percentage is relative to
     sales: positive means sales beat the forecast.
     """
-    daily = daily_sales(sites.keep(sales))
-    anchors = bounded_by_sites(sites, daily.groupBy("restaurant").agg(F.max("gastronomic_day").alias("to_date"))
-                                          .withColumn("from_date", F.date_sub("to_date", days - 1)))
+    site_sales, site_fc = sites.keep(sales), sites.keep(forecasts)
+    last_days = (site_sales.groupBy("restaurant").agg(F.max("gastronomic_day").alias("to_date"))
+                 .where(F.col("to_date").isNotNull()))
+    if sites.small:
+        # One row per monitored site, and the list passed its size check: fetch
+        # the anchors once and bound both fact scans by the union of all windows,
+        # as literals that reach the parquet scans. The join below then applies
+        # each site's own window.
+        found = [(r["restaurant"], r["to_date"]) for r in last_days.collect()]
+        last_days = sales.sparkSession.createDataFrame(found, "restaurant string, to_date date")
+        if found:
+            lo = P.date_lit(min(d for _, d in found) - dt.timedelta(days=days - 1))
+            hi = P.date_lit(max(d for _, d in found))
+            site_sales = site_sales.where(F.col("gastronomic_day").between(lo, hi))
+            site_fc = site_fc.where(F.col("date").between(lo, hi))
+    anchors = bounded_by_sites(sites, last_days.withColumn("from_date", F.date_sub("to_date", days - 1)))
     in_window = F.col("day").between(F.col("from_date"), F.col("to_date"))
-    sales_sum = (daily.withColumnRenamed("gastronomic_day", "day").join(anchors, "restaurant")
+    sales_sum = (daily_sales(site_sales).withColumnRenamed("gastronomic_day", "day").join(anchors, "restaurant")
                  .where(in_window).groupBy("restaurant").agg(F.sum("sales").alias("sales")))
-    window_fc = (sites.keep(forecasts).select("id", "restaurant", "date", "total_gross", "created_at")
+    window_fc = (site_fc.select("id", "restaurant", "date", "total_gross", "created_at")
                  .join(anchors, "restaurant").where(F.col("date").between(F.col("from_date"), F.col("to_date"))))
     fc_sum = (latest_versions(window_fc).groupBy("restaurant")
               .agg(F.sum("total_gross").alias("forecast")))

@@ -31,6 +31,14 @@ def test_date_bounds_and_site_list_reach_the_scan(spark, sf001):
     assert "In(restaurant, [" in plan
 
 
+def test_trailing_window_bounds_reach_both_fact_scans(spark, sf001):
+    import re
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    plan = physical(jobs.trailing_sales_vs_forecast(spark, sf001))
+    assert re.search(r"GreaterThanOrEqual\(gastronomic_day,\d{4}-\d\d-\d\d\)", plan)
+    assert re.search(r"LessThanOrEqual\(date,\d{4}-\d\d-\d\d\)", plan)
+
+
 def test_threshold_reaches_the_scan(spark, sf001):
     spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     plan = physical(jobs.unusual_forecasts(spark, sf001))
