@@ -16,14 +16,38 @@ def double_override_submissions(overrides: DataFrame, within_seconds: int = 60)
     """Overrides repeating the previous entry of the same site, target day, amount and
     comment within ``within_seconds``; the override report lists both.
 
-    Entries are compared only with their predecessor in one ordered pass per
-    content group, so no pairs are formed.
+    Entries are compared only with their predecessor, so no pairs are formed.
+    A content group is split into buckets of entry time a little wider than
+    ``within_seconds``: entries are ordered only within one bucket, and the
+    first entry of a bucket takes its predecessor from the last entry of the
+    bucket just before, the only earlier bucket close enough to matter. A group
+    entered very often is thus never sorted in one task.
     """
     content = ["restaurant", "date", "total_gross", "comment"]
-    w = Window.partitionBy(*content).orderBy("created_at", "id")
-    prev = overrides.select(*content, "id", "created_at",
-                            F.lag("id").over(w).alias("previous_id"),
-                            F.lag("created_at").over(w).alias("previous_created_at"))
+    # The gap is counted in whole seconds, so an entry up to within_seconds + 1
+    # seconds (exclusive) earlier still qualifies: buckets are that wide. They
+    # are cut from the zone-less wall clock in exact microseconds.
+    width = (max(0, int(within_seconds)) + 1) * 1_000_000
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
+                              F.col("created_at"))
+    bucket = ((micros - F.pmod(micros, F.lit(width))) / width).cast("bigint")
+    rows = overrides.select(*content, "id", "created_at", bucket.alias("_bucket"))
+    w = Window.partitionBy(*content, "_bucket").orderBy("created_at", "id")
+    inside = rows.select("*", F.lag("id").over(w).alias("_lag_id"),
+                         F.lag("created_at").over(w).alias("_lag_at"),
+                         F.row_number().over(w).alias("_pos"))
+    last = (rows.where(F.col("_bucket").isNotNull())
+            .groupBy(*content, "_bucket")
+            .agg(F.max_by(F.struct("id", "created_at"), F.struct("created_at", "id")).alias("_last"))
+            .select(*[F.col(c).alias(f"_p_{c}") for c in content],
+                    (F.col("_bucket") + 1).alias("_p_bucket"), "_last"))
+    cond = [inside[c].eqNullSafe(last[f"_p_{c}"]) for c in content] + [
+        inside["_bucket"] == last["_p_bucket"], inside["_pos"] == 1]
+    joined = inside.join(last, cond, "left")
+    prev_id = F.when(F.col("_pos") == 1, F.col("_last.id")).otherwise(F.col("_lag_id"))
+    prev_at = F.when(F.col("_pos") == 1, F.col("_last.created_at")).otherwise(F.col("_lag_at"))
+    prev = joined.select(*[inside[c] for c in content], inside["id"], inside["created_at"],
+                         prev_id.alias("previous_id"), prev_at.alias("previous_created_at"))
     gap = F.timestamp_diff("SECOND", F.col("previous_created_at"), F.col("created_at"))
     return (prev.where(F.col("previous_id").isNotNull() & (gap <= within_seconds))
             .select("id", "previous_id", "restaurant", "date", "total_gross", "comment", "created_at",

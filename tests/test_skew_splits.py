@@ -62,3 +62,27 @@ def test_bucketed_as_of_match_equals_pairwise(spark, rows, ov_rows):
     best = pairs.groupBy(F.col("o.id").alias("override_id")).agg(
         F.max_by(F.col("f.id"), F.struct(F.col("f.created_at"), F.col("f.id"))).alias("forecast_id"))
     assert bag(got) == bag(best)
+
+
+# Entry times in milliseconds after BASE, clustered around bucket edges (61 s wide for a 60 s limit).
+entry_ms = st.one_of(st.none(), st.sampled_from([0, 500, 59_999, 60_000, 60_999, 61_000, 61_001, 121_999, 122_000,
+                                                 122_001, 181_500, 183_000, 400_000]))
+submissions = st.lists(st.tuples(st.sampled_from(["A", "B"]), st.one_of(st.none(), st.sampled_from([5, 6])),
+                                 st.one_of(st.none(), st.sampled_from(["x", "y"])), entry_ms), max_size=25)
+
+
+@SLOW
+@given(submissions)
+def test_bucketed_double_submissions_equal_one_window(spark, rows):
+    from prognos.plans.quality import double_override_submissions
+    ov = frame(spark, "user_predictions", [
+        {"id": i, "restaurant": r, "date": dt.date(2024, 3, 10), "total_gross": dec(g), "comment": c,
+         "created_at": None if ms is None else BASE + dt.timedelta(milliseconds=ms)}
+        for i, (r, g, c, ms) in enumerate(rows)]).repartition(3)
+    content = ["restaurant", "date", "total_gross", "comment"]
+    w = Window.partitionBy(*content).orderBy("created_at", "id")
+    prev = ov.select(*content, "id", "created_at", F.lag("id").over(w).alias("previous_id"),
+                     F.lag("created_at").over(w).alias("previous_created_at"))
+    gap = F.timestamp_diff("SECOND", F.col("previous_created_at"), F.col("created_at"))
+    plain = prev.where(F.col("previous_id").isNotNull() & (gap <= 60)).select("id", "previous_id")
+    assert bag(double_override_submissions(ov).select("id", "previous_id")) == bag(plain)
