@@ -404,7 +404,8 @@ def override_alert_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 def daily_sales_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-site daily sales totals maintained while POS batches arrive."""
     root = _stream_root(spark, source_dir, "daily_sales")
-    table = VersionedTable(spark, f"{root}/table", SJ.DAILY_SALES_SCHEMA, ["restaurant", "gastronomic_day"])
+    table = VersionedTable(spark, f"{root}/table", SJ.DAILY_SALES_SCHEMA, ["restaurant", "gastronomic_day"],
+                           part_by="gastronomic_day")
     SJ.run_available(SJ.daily_sales_stream(read_stream(spark, source_dir, "sales_data"), table, f"{root}/checkpoint"))
     return table.read()
 
@@ -412,7 +413,8 @@ def daily_sales_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 def latest_forecast_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """The table of current forecasts, merged batch by batch from arriving versions."""
     root = _stream_root(spark, source_dir, "current_forecasts")
-    table = VersionedTable(spark, f"{root}/table", SJ.CURRENT_FORECAST_SCHEMA, ["restaurant", "date"])
+    table = VersionedTable(spark, f"{root}/table", SJ.CURRENT_FORECAST_SCHEMA, ["restaurant", "date"],
+                           part_by="date")
     SJ.run_available(SJ.latest_forecast_upsert(read_stream(spark, source_dir, "predictions"), table,
                                                f"{root}/checkpoint"))
     return table.read()

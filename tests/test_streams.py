@@ -108,9 +108,40 @@ def test_upsert_stream_and_replayed_batch(spark, sf0001, landing):
     assert keyed(got, cols) == keyed(latest_single(preds, ties_col=None), cols)
 
     table = VersionedTable(spark, tempfile.mkdtemp(prefix="prognos-upsert-"), CURRENT_FORECAST_SCHEMA,
-                           ["restaurant", "date"])
+                           ["restaurant", "date"], part_by="date")
     batch = latest_single(preds, ties_col=None).select(*cols)
     table.merge(batch, 0)
     once = keyed(table.read(), cols)
     table.merge(batch, 0)
     assert keyed(table.read(), cols) == once
+
+
+def test_keyed_table_rewrites_only_touched_days(spark):
+    import datetime as dt
+    import glob
+    import os
+    from decimal import Decimal
+
+    def rows(*items):
+        return spark.createDataFrame(
+            [(r, dt.date(2024, 3, day), i, Decimal(g), dt.datetime(2024, 3, 1, 3)) for r, day, i, g in items],
+            CURRENT_FORECAST_SCHEMA)
+
+    root = tempfile.mkdtemp(prefix="prognos-keyed-")
+    table = VersionedTable(spark, root, CURRENT_FORECAST_SCHEMA, ["restaurant", "date"], part_by="date")
+    table.merge(rows(("A", 1, 1, "10.00"), ("A", 2, 2, "20.00"), ("B", 2, 3, "30.00")), 0)
+    table.merge(rows(("A", 2, 4, "21.00"), ("C", 3, 5, "50.00")), 1)
+    written = sorted(os.path.basename(p) for p in glob.glob(f"{root}/b=000000000001/_part=*"))
+    assert written == ["_part=2024-03-02", "_part=2024-03-03"]
+    expected = [("A", 1, 1), ("A", 2, 4), ("B", 2, 3), ("C", 3, 5)]
+
+    def state(df):
+        return sorted((r["restaurant"], r["date"].day, r["id"]) for r in df.collect())
+
+    assert state(table.read()) == expected
+    assert state(table.read(before=1)) == [("A", 1, 1), ("A", 2, 2), ("B", 2, 3)]
+    table.merge(rows(("A", 2, 4, "21.00"), ("C", 3, 5, "50.00")), 1)
+    assert state(table.read()) == expected
+    # A batch folder without _SUCCESS (a write that failed half-way) is not read.
+    os.makedirs(f"{root}/b=000000000002/_part=2024-03-01")
+    assert state(table.read()) == expected
