@@ -96,7 +96,13 @@ class VersionedTable:
             touched_keys = updates.select(*[updates[k].alias(f"_k_{k}") for k in self.keys]).distinct()
             cond = [current[k].eqNullSafe(touched_keys[f"_k_{k}"]) for k in self.keys]
             merged = current.join(touched_keys, cond, "left_anti").unionByName(updates.select(*current.columns))
-        (merged.select(*[f.name for f in self.schema.fields], self._part().alias(_PART))
+        # A part holds at most one row per key of its day, so one task writes
+        # each part: one file per touched day rather than one per task and day.
+        # The explicit task count keeps adaptive execution from folding all
+        # days into one task that would write them one after another.
+        tasks = max(1, min(len(names), int(self.spark.conf.get("spark.sql.shuffle.partitions"))))
+        rows = merged.select(*[f.name for f in self.schema.fields], self._part().alias(_PART))
+        (rows.repartition(tasks, _PART)
          .write.mode("overwrite").option("partitionOverwriteMode", "static")  # the batch folder is replaced whole
          .partitionBy(_PART).parquet(self._batch_path(batch_id)))
         updates.unpersist()
