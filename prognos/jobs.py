@@ -210,6 +210,11 @@ def override_effect(spark: SparkSession, source_dir: str) -> DataFrame:
     return A_.override_effect(t["user_predictions"], t["predictions"], t["sales_data"])
 
 
+def hourly_forecast_error(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = load_tables(spark, source_dir)
+    return A_.hourly_forecast_error(t["sales_data"], t["predictions_by_hour"])
+
+
 def error_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     t = load_tables(spark, source_dir)
     return A_.error_quantiles_approx(t["sales_data"], t["predictions"])

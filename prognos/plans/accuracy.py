@@ -214,6 +214,33 @@ def override_effect(overrides: DataFrame, forecasts: DataFrame, sales: DataFrame
          .alias("reduction_pct"))
 
 
+def hourly_forecast_error(sales: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Per site and hour of day: the hourly feed's latest forecasts against net sales of that hour.
+
+    An hour counts when it has non-NULL net sales and a latest hourly version
+    with an amount (versions tied on the latest issue time: highest id).
+    ``abs_error`` sums the absolute differences; ``wape_pct`` relates it to the
+    hour's total sales (NULL when they are zero); ``bias`` is forecast minus
+    sales, positive when the feed over-forecasts.
+    """
+    keys = ["restaurant", "date", "hour"]
+    actual = (sales.where(F.col("restaurant").isNotNull() & F.col("hour").isNotNull())
+              .groupBy("restaurant", F.col("gastronomic_day").alias("date"), "hour")
+              .agg(F.sum("total_net").alias("sales"))
+              .where(F.col("sales").isNotNull()))
+    fc = (latest_single(hourly, keys=keys, ties_col=None).where(F.col("total_gross").isNotNull())
+          .select(*keys, F.col("total_gross").alias("forecast")))
+    pairs = actual.join(fc, keys)
+    per_hour = (pairs.groupBy("restaurant", "hour")
+                .agg(F.count(F.lit(1)).alias("days"), F.sum("sales").alias("_s"), F.sum("forecast").alias("_f"),
+                     F.sum(F.abs(F.col("sales") - F.col("forecast"))).alias("_e")))
+    return per_hour.select(
+        "restaurant", "hour", "days", F.col("_s").cast("decimal(28,2)").alias("sales"),
+        F.col("_f").cast("decimal(28,2)").alias("forecast"), F.col("_e").cast("decimal(28,2)").alias("abs_error"),
+        F.when(F.col("_s") != 0, F.col("_e").cast("double") / F.col("_s").cast("double") * 100).alias("wape_pct"),
+        (F.col("_f") - F.col("_s")).cast("decimal(28,2)").alias("bias"))
+
+
 def error_quantiles_approx(sales: DataFrame, forecasts: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of daily absolute error per site and month.
 

@@ -175,3 +175,33 @@ def test_override_effect_replaces_forecast_only_where_an_override_has_an_amount(
     assert (r.days, r.overridden_days) == (3, 2)
     assert (r.forecast_abs_error, r.effective_abs_error, r.error_reduction) == (dec(50), dec(12), dec(38))
     assert abs(r.reduction_pct - 76.0) < 1e-9
+
+
+def test_hourly_forecast_error_uses_latest_version_per_hour(spark):
+    from prognos.plans import accuracy as A_
+    hourly = frame(spark, "predictions_by_hour", [
+        {"id": 1, "date": d("2024-03-01"), "hour": 12, "restaurant": "A", "total_gross": dec(50),
+         "created_at": ts("2024-02-28 03:00")},
+        # Two versions tied on the latest issue time: the higher id wins.
+        {"id": 2, "date": d("2024-03-01"), "hour": 12, "restaurant": "A", "total_gross": dec(70),
+         "created_at": ts("2024-02-29 03:00")},
+        {"id": 3, "date": d("2024-03-01"), "hour": 12, "restaurant": "A", "total_gross": dec(90),
+         "created_at": ts("2024-02-29 03:00")},
+        {"id": 4, "date": d("2024-03-02"), "hour": 12, "restaurant": "A", "total_gross": dec(40),
+         "created_at": ts("2024-03-01 03:00")},
+        {"id": 5, "date": d("2024-03-01"), "hour": 13, "restaurant": "A", "total_gross": None,
+         "created_at": ts("2024-02-29 03:00")},
+        {"id": 6, "date": d("2024-03-01"), "hour": 14, "restaurant": "A", "total_gross": dec(10),
+         "created_at": ts("2024-02-29 03:00")}])
+    s = frame(spark, "sales_data", [
+        {"gastronomic_day": d(day), "restaurant": "A", "hour": h, "total_net": dec(n), "loaded_at": ts("2024-03-03")}
+        for day, h, n in [("2024-03-01", 12, 60), ("2024-03-01", 12, 20), ("2024-03-02", 12, 50),
+                          ("2024-03-01", 13, 30), ("2024-03-01", 14, 5), ("2024-03-01", 14, -5)]])
+    got = {r.hour: r for r in A_.hourly_forecast_error(s, hourly).collect()}
+    assert sorted(got) == [12, 14]
+    # Hour 12: day 1 sales 80 against 90, day 2 sales 50 against 40.
+    h12 = got[12]
+    assert (h12.days, h12.sales, h12.forecast, h12.abs_error, h12.bias) == (2, dec(130), dec(130), dec(20), dec(0))
+    assert abs(h12.wape_pct - 20 / 130 * 100) < 1e-9
+    # Hour 14: sales net to zero, so there is no relative error.
+    assert (got[14].abs_error, got[14].wape_pct, got[14].bias) == (dec(10), None, dec(10))

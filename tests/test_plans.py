@@ -9,7 +9,7 @@ from prognos import jobs
 REPORTS = ["feed_freshness", "opening_hours_changes", "unusual_forecasts", "forecast_drift",
            "trailing_sales_vs_forecast", "recent_overrides", "month_to_date_error", "override_vs_forecast",
            "rolling_sales_vs_forecast", "drift_trend_history", "daily_forecast_error", "feed_gap_days",
-           "override_effect"]
+           "override_effect", "hourly_forecast_error"]
 
 
 def physical(df) -> str:
