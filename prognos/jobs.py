@@ -273,7 +273,7 @@ def daily_digest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compute the run's digest, store it as its run_date partition and return what was stored."""
     s = run_settings(spark)
     table = digest_table(spark, source_dir)
-    write_run_dynamic(D.daily_digest(load_tables(spark, source_dir), s), table)
+    write_run_dynamic(D.daily_digest(load_tables(spark, source_dir).preload(), s), table)
     return read_run(spark, table, s.today, D.DIGEST_SCHEMA)
 
 
@@ -295,7 +295,7 @@ def backfill_digest(spark: SparkSession, source_dir: str, days: list[dt.date],
     """
     s = run_settings(spark)
     table = digest_table(spark, source_dir)
-    tables = load_tables(spark, source_dir)
+    tables = load_tables(spark, source_dir).preload()
     todo = [day for day in days if not fs.exists(spark, partition_path(table, day))]
     size = chunk_days or int(spark.conf.get("spark.prognos.backfillChunkDays", "31"))
     for start in range(0, len(todo), max(1, size)):
@@ -310,7 +310,7 @@ def backfill_digest(spark: SparkSession, source_dir: str, days: list[dt.date],
 def point_in_time_digest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replay the run's digest using only rows issued, entered or loaded by its as_of."""
     s = run_settings(spark)
-    return D.daily_digest(D.as_of_view(load_tables(spark, source_dir), s.as_of), s)
+    return D.daily_digest(D.as_of_view(load_tables(spark, source_dir).preload(), s.as_of), s)
 
 
 REPORT_TABLES_SCHEMA = "report string, run_date date, rows bigint"
@@ -326,7 +326,7 @@ def report_tables_write(spark: SparkSession, source_dir: str) -> DataFrame:
     s = run_settings(spark)
     root = _snapshot_root(spark, source_dir, s.today)
     stage_snapshot(spark, source_dir, root)
-    reports = D.compute_reports(load_tables(spark, root), s)
+    reports = D.compute_reports(load_tables(spark, root).preload(), s)
     counts = []
     for name, df in reports.items():
         table = f"{output_root(spark, source_dir)}/reports/{name}"

@@ -9,6 +9,7 @@ of surfacing later as NULLs or a cast error inside a report.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -69,6 +70,20 @@ class Tables(Mapping[str, DataFrame]):
             self._frames[name] = load_table(self.spark, self.root, name)
         return self._frames[name]
 
+    def preload(self, names: Iterable[str] | None = None, threads: int = 8) -> "Tables":
+        """Load and check several tables at once, for jobs that read most of them.
+
+        Each load lists the table's files and reads a footer on the driver;
+        overlapping them saves that time once per table. A table failing its
+        schema check still raises here.
+        """
+        todo = [n for n in (names if names is not None else self._names) if n not in self._frames]
+        if todo:
+            with ThreadPoolExecutor(max_workers=max(1, min(threads, len(todo)))) as pool:
+                loaded = list(pool.map(lambda n: load_table(self.spark, self.root, n), todo))
+            self._frames.update(zip(todo, loaded))
+        return self
+
     def __iter__(self):
         return iter(self._names)
 

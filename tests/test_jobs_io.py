@@ -91,6 +91,18 @@ def test_schema_mismatch_fails_the_load(spark):
         load_table(spark, root, "monitored_restaurants")
 
 
+def test_preload_loads_every_table_once_and_keeps_the_schema_check(spark, sf0001):
+    t = load_tables(spark, sf0001).preload()
+    first = {name: t[name] for name in t}
+    assert all(t.preload()[name] is first[name] for name in t)
+    assert t["predictions"].columns == load_table(spark, sf0001, "predictions").columns
+    root = tempfile.mkdtemp(prefix="prognos-bad-")
+    spark.range(2).select(F.col("id").cast("string").alias("id"), F.lit("x").alias("name")).write.parquet(
+        f"{root}/restaurants.parquet")
+    with pytest.raises(SchemaMismatch, match="id is string"):
+        load_tables(spark, root).preload(["restaurants"])
+
+
 def test_baseline_refresh_accepts_all_changes(spark, sf0001):
     t = load_tables(spark, sf0001)
     assert R.opening_hours_changes(t["opening_hours"], t["opening_hours_baseline"], t["restaurants"],
