@@ -96,3 +96,25 @@ def test_an_older_version_changes_no_latest_report(spark, fc_rows, sale_rows):
     sl = sales(spark, sale_rows)
     assert bag(R.month_to_date_error(sl, fc, s, AS_OF)) == bag(R.month_to_date_error(sl, more, s, AS_OF))
     assert bag(R.trailing_sales_vs_forecast(sl, fc, s)) == bag(R.trailing_sales_vs_forecast(sl, more, s))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["A", "B"]), st.one_of(st.none(), st.integers(0, 12))), max_size=20))
+def test_feed_gap_days_equal_a_brute_force_calendar(spark, runs):
+    from prognos.plans.feeds import feed_gap_days
+    from prognos.schemas import FEEDS
+    base = dt.datetime(2024, 3, 1, 3, 0)
+    daily = frame(spark, "predictions", [
+        {"id": i, "date": dt.date(2024, 4, 1), "restaurant": r,
+         "created_at": None if day is None else base + dt.timedelta(days=day, minutes=i)}
+        for i, (r, day) in enumerate(runs)])
+    empty = {feed: frame(spark, table, []) for feed, table in FEEDS if feed != "daily"}
+    got = sorted((r.restaurant, r.missing_day) for r in feed_gap_days({"daily": daily, **empty}).collect())
+    expected = []
+    for site in ("A", "B"):
+        days = {base.date() + dt.timedelta(days=day) for r, day in runs if r == site and day is not None}
+        if days:
+            span = (max(days) - min(days)).days + 1
+            expected += [(site, min(days) + dt.timedelta(days=k)) for k in range(span)
+                         if min(days) + dt.timedelta(days=k) not in days]
+    assert got == sorted(expected)
