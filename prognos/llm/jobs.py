@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prognos.llm import mixing, packing, quality, simhash
+from prognos.llm import language, lm, mixing, neighbours, packing, quality, simhash, tokens
 from prognos.llm import toxicity as toxic
 
 
@@ -42,3 +44,23 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document in training sequences of fixed length."""
     return packing.packed_sequences(_table(spark, folder, "documents"))
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every document's token ids to flat files and read back their places and checksums."""
+    return tokens.tokenized(_table(spark, folder, "documents"), f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+
+
+def text_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them."""
+    return language.language_report(_table(spark, folder, "documents"), held_out=_remainder(3) == 1)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth embedding."""
+    return neighbours.nearest_neighbours(_table(spark, folder, "embeddings"))
+
+
+def text_fluency(spark: SparkSession, folder: str) -> DataFrame:
+    """How usual the wording of every document is in the whole corpus."""
+    return lm.backoff_scores(_table(spark, folder, "documents"))
