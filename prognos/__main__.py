@@ -1,8 +1,8 @@
 """Run one job from the command line and print or store its result.
 
     spark-submit -m prognos daily_digest /data/snapshot --as-of 2026-11-30T04:15:00
-    python -m prognos month_to_date_error /data/snapshot --show 20
-    python -m prognos monthly_error_history /data/snapshot --output /data/out/monthly_error_history
+    python -m prognos month_to_date_error /data/snapshot --as-of 2026-11-30T04:15:00 --show 20
+    python -m prognos monthly_error_history /data/snapshot --as-of 2026-11-30T04:15:00 --output /data/out/history
 """
 
 from __future__ import annotations
@@ -25,16 +25,14 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="prognos", description="Run a forecast-monitoring job.")
     parser.add_argument("job", choices=available_jobs())
     parser.add_argument("source_dir", help="folder holding <table>.parquet for every source table")
-    parser.add_argument("--as-of", help="run time, ISO format; replaces the clock of every report")
+    parser.add_argument("--as-of", required=True, help="run time, ISO format; replaces the clock of every report")
     parser.add_argument("--exclude", help="comma-separated site names left out of the freshness reports")
     parser.add_argument("--master", help="Spark master, when not launched by spark-submit")
     parser.add_argument("--output", help="write the result as parquet to this folder instead of showing it")
     parser.add_argument("--show", type=int, default=50, help="rows to show when no output is given")
     args = parser.parse_args(argv)
 
-    conf = {}
-    if args.as_of:
-        conf["spark.prognos.asOf"] = args.as_of
+    conf = {"spark.prognos.asOf": args.as_of}
     if args.exclude is not None:
         conf["spark.prognos.exclude"] = args.exclude
     spark = build_session(args.master, f"prognos-{args.job}", conf)

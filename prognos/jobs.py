@@ -9,6 +9,7 @@ under the session's warehouse folder and return what they wrote.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +25,12 @@ from prognos.plans import quality as Q
 from prognos.plans import reports as R
 from prognos.plans import sales as S_
 from prognos.plans import sites as ST
-from prognos.schemas import FEEDS, OPENING_HOURS
+from prognos.schemas import FEEDS, OPENING_HOURS, SOURCE_SCHEMAS
 from prognos.settings import run_settings
-from prognos.sinks import output_root, partition_path, read_run, write_run_dynamic, write_run_partition
+from prognos.sinks import days_of, finished_runs, new_run, output_root, read_run, write_run
 from prognos.sources import fs, load_tables
-from prognos.sources.snapshot import snapshot_summary, stage_snapshot
+from prognos.sources.snapshot import is_staged, snapshot_summary, stage_snapshot
+from prognos.sources.tables import Tables, table_path
 from prognos.streaming import jobs as SJ
 from prognos.streaming.sources import read_stream
 from prognos.streaming.table import VersionedTable
@@ -45,7 +47,7 @@ def feed_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def opening_hours_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = load_tables(spark, source_dir)
+    t = with_chosen_baseline(spark, source_dir, load_tables(spark, source_dir))
     return R.opening_hours_changes(t["opening_hours"], t["opening_hours_baseline"], t["restaurants"],
                                    SiteList(t["monitored_restaurants"]))
 
@@ -253,28 +255,66 @@ def opening_hours_removed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Runs that write: snapshot, digest, report tables, backfill and baseline refresh.
 
-def _snapshot_root(spark: SparkSession, source_dir: str, run_date: dt.date) -> str:
-    return f"{output_root(spark, source_dir)}/snapshots/run_date={run_date.isoformat()}"
+def _contents(spark: SparkSession, source_dir: str) -> str:
+    return fs.contents_tag(spark, [table_path(source_dir, name) for name in SOURCE_SCHEMAS])
+
+
+def run_snapshot(spark: SparkSession, source_dir: str) -> str:
+    """The snapshot that all reports of a run day read: a finished one of the same source files, or a new one.
+
+    A new one gets a folder of its own, so runs side by side never write the same files.
+    """
+    table = f"{output_root(spark, source_dir)}/snapshots/run_date={run_settings(spark).today.isoformat()}"
+    key = _contents(spark, source_dir)
+    for name in sorted(fs.child_names(spark, f"{table}/{key}"), reverse=True):
+        if is_staged(spark, f"{table}/{key}/{name}"):
+            return f"{table}/{key}/{name}"
+    root = new_run(table, key)
+    stage_snapshot(spark, source_dir, root)
+    return root
 
 
 def source_snapshot_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage every source table for the run day; returns row counts of the snapshot."""
-    s = run_settings(spark)
-    root = _snapshot_root(spark, source_dir, s.today)
-    stage_snapshot(spark, source_dir, root)
-    return snapshot_summary(spark, root)
+    return snapshot_summary(spark, run_snapshot(spark, source_dir))
+
+
+def with_chosen_baseline(spark: SparkSession, source_dir: str, tables: Tables) -> Tables:
+    """``tables``, with the last refreshed opening-hours baseline if ``spark.prognos.refreshedBaseline`` is true.
+
+    Without the setting, or before the first refresh, the source's own baseline stays.
+    """
+    if spark.conf.get("spark.prognos.refreshedBaseline", "false").lower() == "true":
+        runs = finished_runs(spark, baseline_table(spark, source_dir), "accepted")
+        if runs:
+            refreshed = spark.read.schema(OPENING_HOURS).parquet(runs[0])
+            return Tables(spark, tables.root, frames={"opening_hours_baseline": refreshed})
+    return tables
+
+
+def run_tables(spark: SparkSession, source_dir: str) -> Tables:
+    """The tables of the run's snapshot, with the baseline that the settings choose."""
+    return with_chosen_baseline(spark, source_dir, load_tables(spark, run_snapshot(spark, source_dir))).preload()
 
 
 def digest_table(spark: SparkSession, source_dir: str) -> str:
     return f"{output_root(spark, source_dir)}/daily_digest"
 
 
-def daily_digest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Compute the run's digest, store it as its run_date partition and return what was stored."""
+def digest_key(spark: SparkSession, source_dir: str) -> str:
+    """What a stored digest depends on besides its day: the source files, the settings and the chosen baseline."""
     s = run_settings(spark)
-    table = digest_table(spark, source_dir)
-    write_run_dynamic(D.daily_digest(load_tables(spark, source_dir).preload(), s), table)
-    return read_run(spark, table, s.today, D.DIGEST_SCHEMA)
+    refreshed = spark.conf.get("spark.prognos.refreshedBaseline", "false").lower() == "true"
+    runs = finished_runs(spark, baseline_table(spark, source_dir), "accepted")[:1] if refreshed else []
+    parts = [_contents(spark, source_dir), s.as_of.time().isoformat(), *sorted(s.exclude), *runs]
+    return fs.source_tag("\n".join(parts)).replace("src-", "made-from-")
+
+
+def daily_digest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compute the run's digest from its snapshot, store it as a run of its own and return what was stored."""
+    key = digest_key(spark, source_dir)
+    digest = D.daily_digest(run_tables(spark, source_dir), run_settings(spark))
+    return read_run(spark, write_run(digest, digest_table(spark, source_dir), key), D.DIGEST_SCHEMA)
 
 
 def digest_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -288,23 +328,28 @@ def backfill_digest(spark: SparkSession, source_dir: str, days: list[dt.date],
     """Compute and store the digest of each run day in ``days``; return their rows.
 
     Days are computed ``chunk_days`` at a time (``spark.prognos.backfillChunkDays``,
-    default 31) as one plan over a run-day column, and each chunk is one job
-    whose partitions Spark swaps in only at commit. A day whose partition
-    exists was therefore committed in full and is skipped, so a restarted
-    backfill redoes at most the chunk that was running.
+    default 31) as one plan over a run-day column, and each chunk is one run.
+    A day is skipped only if a committed run made from the same source files
+    and settings holds it, so a restarted backfill redoes at most the chunk
+    that was running.
     """
     s = run_settings(spark)
-    table = digest_table(spark, source_dir)
-    tables = load_tables(spark, source_dir).preload()
-    todo = [day for day in days if not fs.exists(spark, partition_path(table, day))]
-    size = chunk_days or int(spark.conf.get("spark.prognos.backfillChunkDays", "31"))
-    for start in range(0, len(todo), max(1, size)):
-        write_run_dynamic(H.digest_over_days(tables, s, todo[start:start + size]), table)
-    parts = [read_run(spark, table, day, D.DIGEST_SCHEMA) for day in days]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    table, key = digest_table(spark, source_dir), digest_key(spark, source_dir)
+    held: dict[dt.date, str] = {}
+    for run in finished_runs(spark, table, key):
+        for day in days_of(spark, run):
+            held.setdefault(day, run)
+    todo = [day for day in days if day not in held]
+    size = max(1, chunk_days or int(spark.conf.get("spark.prognos.backfillChunkDays", "31")))
+    tables = run_tables(spark, source_dir) if todo else None
+    for start in range(0, len(todo), size):
+        chunk = todo[start:start + size]
+        held |= dict.fromkeys(chunk, write_run(H.digest_over_days(tables, s, chunk), table, key))
+    by_run: dict[str, list[dt.date]] = {}
+    for day in days:
+        by_run.setdefault(held[day], []).append(day)
+    parts = [read_run(spark, run, D.DIGEST_SCHEMA, own) for run, own in by_run.items()]
+    return functools.reduce(DataFrame.unionByName, parts)
 
 
 def point_in_time_digest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -319,18 +364,17 @@ REPORT_TABLES_SCHEMA = "report string, run_date date, rows bigint"
 def report_tables_write(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write each of the seven reports to its own run_date-partitioned table.
 
-    The reports read the run's snapshot. An empty report leaves an empty
-    partition. Returns the number of rows stored per report, counted from the
+    The reports read the run's snapshot. A rerun adds a newer run to its own
+    run_date partition, and an empty report leaves an empty one. Returns the number of rows stored per report, counted from the
     written partitions.
     """
     s = run_settings(spark)
-    root = _snapshot_root(spark, source_dir, s.today)
-    stage_snapshot(spark, source_dir, root)
-    reports = D.compute_reports(load_tables(spark, root).preload(), s)
+    reports = D.compute_reports(run_tables(spark, source_dir), s)
     counts = []
     for name, df in reports.items():
         table = f"{output_root(spark, source_dir)}/reports/{name}"
-        path = write_run_partition(df.withColumn("run_date", P.date_lit(s.today)), table, s.today)
+        path = new_run(table, f"run_date={s.today.isoformat()}")
+        df.write.parquet(path)
         counts.append(spark.read.parquet(path).agg(
             F.lit(name).alias("report"), P.date_lit(s.today).alias("run_date"),
             F.count(F.lit(1)).alias("rows")))
@@ -353,11 +397,12 @@ def opening_hours_baseline_refresh(spark: SparkSession, source_dir: str) -> Data
     a mixture. Returns the rows of the new baseline.
     """
     s = run_settings(spark)
-    if not fs.exists(spark, partition_path(digest_table(spark, source_dir), s.today)):
+    stored = finished_runs(spark, digest_table(spark, source_dir), digest_key(spark, source_dir))
+    if not any(s.today in days_of(spark, run) for run in stored):
         daily_digest(spark, source_dir)
     live = load_tables(spark, source_dir)["opening_hours"]
-    target = f"{baseline_table(spark, source_dir)}/version={s.today.isoformat()}"
-    live.write.mode("overwrite").parquet(target)
+    target = new_run(baseline_table(spark, source_dir), "accepted")
+    live.write.parquet(target)
     return spark.read.schema(OPENING_HOURS).parquet(target)
 
 

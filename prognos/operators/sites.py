@@ -3,12 +3,10 @@
 Names are matched exactly as stored: case, spaces and Unicode included. A
 name listed twice keeps its first (smallest) position.
 
-Scale: the allow-list is a configuration table of a few dozen names. Its size
-is checked with a bounded read (at most ``inline_limit + 1`` rows reach the
-driver). Up to the bound, the names become an ``IN`` predicate that Catalyst
-pushes into every parquet scan, so row groups of other sites are skipped, and
-the position table is small enough to broadcast. Beyond the bound the list is
-used as an ordinary (shuffled) semi join and nothing is broadcast.
+Scale: the names stay a table. Only the first and last name in order reach the
+driver; they bound every parquet scan, and a semi join then picks the exact
+names. The plan is the same for a dozen sites and for a million, and Spark
+broadcasts the list only where its measured size allows.
 """
 
 from __future__ import annotations
@@ -18,39 +16,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-INLINE_LIMIT = 1000
-
 
 class SiteList:
-    """Deduplicated allow-list with a size-checked filter strategy."""
+    """Deduplicated allow-list."""
 
-    def __init__(self, monitored: DataFrame, inline_limit: int = INLINE_LIMIT):
+    def __init__(self, monitored: DataFrame):
         self.positions = (monitored
                           .where(F.col("restaurant").isNotNull() & F.col("site_pos").isNotNull())
                           .groupBy("restaurant")
                           .agg(F.min("site_pos").alias("site_pos")))
-        rows = self.positions.limit(inline_limit + 1).collect()
-        self.small = len(rows) <= inline_limit
-        self.names: tuple[str, ...] = tuple(sorted(r["restaurant"] for r in rows)) if self.small else ()
-        if self.small:
-            spark = monitored.sparkSession
-            self.positions = spark.createDataFrame(
-                [(r["restaurant"], int(r["site_pos"])) for r in rows],
-                "restaurant string, site_pos int")
-
-    def _table(self) -> DataFrame:
-        return F.broadcast(self.positions) if self.small else self.positions
+        self.first, self.last = self.positions.agg(F.min("restaurant"), F.max("restaurant")).first()
 
     def keep(self, df: DataFrame, col: str = "restaurant") -> DataFrame:
         """Rows of monitored sites only."""
-        if self.small:
-            return df.where(F.col(col).isin(list(self.names))) if self.names else df.limit(0)
-        return df.join(self.positions.select(F.col("restaurant").alias(col)), col, "left_semi")
+        bounded = df.where(F.col(col).between(F.lit(self.first), F.lit(self.last)))
+        return bounded.join(self.positions.select(F.col("restaurant").alias(col)), col, "left_semi")
 
     def with_position(self, df: DataFrame, col: str = "restaurant") -> DataFrame:
         """Add ``site_pos``; rows of sites not on the list are dropped."""
-        table = self._table().withColumnRenamed("restaurant", col)
-        return df.join(table, col, "inner")
+        return df.join(self.positions.withColumnRenamed("restaurant", col), col, "inner")
 
     def all_sites(self) -> DataFrame:
         """One row per monitored site: ``restaurant, site_pos``."""
@@ -65,8 +49,3 @@ def not_excluded(col: str | Column, exclude: Sequence[str]) -> Column:
         cond = cond & ~c.isin(list(exclude))
     return cond
 
-
-def bounded_by_sites(sites: SiteList, df: DataFrame) -> DataFrame:
-    """Broadcast ``df`` when it holds at most one row per monitored site and the
-    site list passed its size check; otherwise leave the join strategy to Spark."""
-    return F.broadcast(df) if sites.small else df

@@ -95,12 +95,13 @@ def drift_trend_history(forecasts: DataFrame, sites: SiteList, first_run: dt.dat
     per_run = (detail.select("restaurant", "change", F.explode(runs).alias("run_day"))
                .groupBy("run_day", "restaurant")
                .agg(F.count(F.lit(1)).alias("days"), F.count("change").alias("changes"),
-                    F.sum("change").alias("change_sum"), F.avg("change").alias("mean_change")))
+                    F.sum("change").alias("change_sum")))
     grid = sites.all_sites().select("restaurant", F.explode(F.sequence(first_day, last_day)).alias("run_day"))
     full = grid.join(per_run, ["run_day", "restaurant"], "left")
     return full.select("run_day", "restaurant",
                        F.coalesce(F.col("days"), F.lit(0)).cast("bigint").alias("days"),
-                       F.col("mean_change").cast("double").alias("mean_change"),
+                       # A decimal mean would keep six places only.
+                       (F.col("change_sum").cast("double") / F.nullif("changes", F.lit(0))).alias("mean_change"),
                        M.trend_label(F.when(F.col("changes") > 0, F.col("change_sum"))).alias("trend"))
 
 

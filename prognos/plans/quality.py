@@ -24,9 +24,8 @@ def double_override_submissions(overrides: DataFrame, within_seconds: int = 60)
     entered very often is thus never sorted in one task.
     """
     content = ["restaurant", "date", "total_gross", "comment"]
-    # The gap is counted in whole seconds, so an entry up to within_seconds + 1
-    # seconds (exclusive) earlier still qualifies: buckets are that wide. They
-    # are cut from the zone-less wall clock in exact microseconds.
+    # Buckets are a second wider than the limit, so a predecessor is never two
+    # buckets away. They are cut from the zone-less wall clock in microseconds.
     width = (max(0, int(within_seconds)) + 1) * 1_000_000
     micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
                               F.col("created_at"))
@@ -49,7 +48,8 @@ def double_override_submissions(overrides: DataFrame, within_seconds: int = 60)
     prev = joined.select(*[inside[c] for c in content], inside["id"], inside["created_at"],
                          prev_id.alias("previous_id"), prev_at.alias("previous_created_at"))
     gap = F.timestamp_diff("SECOND", F.col("previous_created_at"), F.col("created_at"))
-    return (prev.where(F.col("previous_id").isNotNull() & (gap <= within_seconds))
+    exact = F.timestamp_diff("MICROSECOND", F.col("previous_created_at"), F.col("created_at"))
+    return (prev.where(F.col("previous_id").isNotNull() & (exact <= within_seconds * 1_000_000))
             .select("id", "previous_id", "restaurant", "date", "total_gross", "comment", "created_at",
                     gap.cast("bigint").alias("seconds_after")))
 

@@ -19,7 +19,7 @@ from prognos.functions import metrics as M
 from prognos.functions import periods as P
 from prognos.operators.compare import rows_missing_from
 from prognos.operators.ordering import with_serial
-from prognos.operators.sites import SiteList, bounded_by_sites, not_excluded
+from prognos.operators.sites import SiteList, not_excluded
 from prognos.operators.versions import first_last, latest_versions
 from prognos.plans.common import daily_sales
 
@@ -137,19 +137,14 @@ def trailing_sales_vs_forecast(sales: DataFrame, forecasts: DataFrame, sites: Si
     site_sales, site_fc = sites.keep(sales), sites.keep(forecasts)
     last_days = (site_sales.groupBy("restaurant").agg(F.max("gastronomic_day").alias("to_date"))
                  .where(F.col("to_date").isNotNull()))
-    if sites.small:
-        # One row per monitored site, and the list passed its size check: fetch
-        # the anchors once and bound both fact scans by the union of all windows,
-        # as literals that reach the parquet scans. The join below then applies
-        # each site's own window.
-        found = [(r["restaurant"], r["to_date"]) for r in last_days.collect()]
-        last_days = sales.sparkSession.createDataFrame(found, "restaurant string, to_date date")
-        if found:
-            lo = P.date_lit(min(d for _, d in found) - dt.timedelta(days=days - 1))
-            hi = P.date_lit(max(d for _, d in found))
-            site_sales = site_sales.where(F.col("gastronomic_day").between(lo, hi))
-            site_fc = site_fc.where(F.col("date").between(lo, hi))
-    anchors = bounded_by_sites(sites, last_days.withColumn("from_date", F.date_sub("to_date", days - 1)))
+    # The windows' overall range, one row at any number of sites, bounds both fact
+    # scans as literals; the join below then applies each site's own window.
+    first, last = last_days.agg(F.min("to_date"), F.max("to_date")).first()
+    lo, hi = (P.date_lit(d) if d else F.lit(None).cast("date")
+              for d in (first and first - dt.timedelta(days=days - 1), last))
+    site_sales = site_sales.where(F.col("gastronomic_day").between(lo, hi))
+    site_fc = site_fc.where(F.col("date").between(lo, hi))
+    anchors = last_days.withColumn("from_date", F.date_sub("to_date", days - 1))
     in_window = F.col("day").between(F.col("from_date"), F.col("to_date"))
     sales_sum = (daily_sales(site_sales).withColumnRenamed("gastronomic_day", "day").join(anchors, "restaurant")
                  .where(in_window).groupBy("restaurant").agg(F.sum("sales").alias("sales")))

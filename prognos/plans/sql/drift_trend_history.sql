@@ -17,7 +17,7 @@ detail AS (
               ELSE CAST(sign(l - f) * sign(f) * ((20000 * abs(l - f) + abs(f)) // (2 * abs(f))) AS DECIMAL(38,0)) / 100
          END AS chg
   FROM c)
-SELECT r.run_day, s.restaurant, CAST(COUNT(d.date) AS BIGINT) AS days, CAST(AVG(d.chg) AS DOUBLE) AS mean_change,
+SELECT r.run_day, s.restaurant, CAST(COUNT(d.date) AS BIGINT) AS days, CAST(SUM(d.chg) AS DOUBLE) / NULLIF(COUNT(d.chg), 0) AS mean_change,
        CASE WHEN COUNT(d.chg) = 0 THEN 'No Data' WHEN SUM(d.chg) > 0 THEN 'Increasing'
             WHEN SUM(d.chg) < 0 THEN 'Decreasing' ELSE 'Stable' END AS trend
 FROM runs r CROSS JOIN sites s

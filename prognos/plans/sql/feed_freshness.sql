@@ -1,23 +1,17 @@
--- Newest issue date per site in each of the five forecast feeds, chained full outer joins.
-WITH d AS (SELECT restaurant, MAX(created_at) AS t FROM predictions
-           WHERE restaurant IS NOT NULL AND restaurant NOT IN (${exclude}) GROUP BY restaurant),
-h AS (SELECT restaurant, MAX(created_at) AS t FROM predictions_by_hour
-      WHERE restaurant IS NOT NULL AND restaurant NOT IN (${exclude}) GROUP BY restaurant),
-s AS (SELECT restaurant, MAX(created_at) AS t FROM supergroup_predictions
-      WHERE restaurant IS NOT NULL AND restaurant NOT IN (${exclude}) GROUP BY restaurant),
-m AS (SELECT restaurant, MAX(created_at) AS t FROM product_mix_predictions
-      WHERE restaurant IS NOT NULL AND restaurant NOT IN (${exclude}) GROUP BY restaurant),
-y AS (SELECT restaurant, MAX(created_at) AS t FROM type_predictions
-      WHERE restaurant IS NOT NULL AND restaurant NOT IN (${exclude}) GROUP BY restaurant),
-j AS (
-  SELECT COALESCE(d.restaurant, h.restaurant, s.restaurant, m.restaurant, y.restaurant) AS restaurant,
-         d.t AS dt, h.t AS ht, s.t AS st, m.t AS mt, y.t AS yt
-  FROM d
-  FULL OUTER JOIN h ON d.restaurant = h.restaurant
-  FULL OUTER JOIN s ON COALESCE(d.restaurant, h.restaurant) = s.restaurant
-  FULL OUTER JOIN m ON COALESCE(d.restaurant, h.restaurant, s.restaurant) = m.restaurant
-  FULL OUTER JOIN y ON COALESCE(d.restaurant, h.restaurant, s.restaurant, m.restaurant) = y.restaurant)
-SELECT CAST(row_number() OVER (ORDER BY COALESCE(dt, ht, st, mt, yt) DESC NULLS FIRST, restaurant) AS BIGINT) AS sn,
-       restaurant, CAST(dt AS DATE) AS daily, CAST(ht AS DATE) AS hourly, CAST(st AS DATE) AS supergroup,
-       CAST(mt AS DATE) AS product_mix, CAST(yt AS DATE) AS "type"
-FROM j
+-- The newest issue time of each site in the five forecast feeds, looked up from one list of all issues.
+WITH issued AS (
+  SELECT 1 AS feed, restaurant, created_at FROM predictions
+  UNION ALL SELECT 2, restaurant, created_at FROM predictions_by_hour
+  UNION ALL SELECT 3, restaurant, created_at FROM supergroup_predictions
+  UNION ALL SELECT 4, restaurant, created_at FROM product_mix_predictions
+  UNION ALL SELECT 5, restaurant, created_at FROM type_predictions),
+newest AS (
+  SELECT restaurant, feed, MAX(created_at) AS newest_at FROM issued
+  WHERE restaurant IS NOT NULL AND restaurant NOT IN (${exclude}) GROUP BY restaurant, feed),
+site AS (
+  SELECT restaurant, MAP_FROM_ENTRIES(LIST((feed, newest_at))) AS by_feed, ARG_MIN(newest_at, feed) FILTER (newest_at IS NOT NULL) AS sort_time
+  FROM newest GROUP BY restaurant)
+SELECT row_number() OVER (ORDER BY sort_time DESC NULLS FIRST, restaurant) AS sn, restaurant,
+       CAST(by_feed[1] AS DATE) AS daily, CAST(by_feed[2] AS DATE) AS hourly, CAST(by_feed[3] AS DATE) AS supergroup,
+       CAST(by_feed[4] AS DATE) AS product_mix, CAST(by_feed[5] AS DATE) AS "type"
+FROM site

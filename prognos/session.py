@@ -44,11 +44,15 @@ def warehouse_dir(spark: SparkSession) -> str:
 
     ``spark.prognos.warehouse`` wins; otherwise Spark's own
     ``spark.sql.warehouse.dir`` is used, which a cluster points at shared
-    storage.
+    storage. On a cluster, Spark's default folder lies on each machine's own
+    disk and is refused.
     """
     root = spark.conf.get("spark.prognos.warehouse", None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        own = os.path.join(os.getcwd(), "spark-warehouse")
+        if strip_file_scheme(root).rstrip("/") == own and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.prognos.warehouse to a folder that all machines of the cluster share")
     return os.path.join(strip_file_scheme(root), "prognos") if root.startswith("file:") else root.rstrip("/") + "/prognos"
 
 

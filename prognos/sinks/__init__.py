@@ -1,19 +1,17 @@
-"""Sinks: report and digest tables partitioned by run date.
-
-Every run owns exactly one ``run_date`` partition of each table it writes.
-
-* ``write_run_dynamic`` uses Spark's dynamic partition overwrite: the job
-  writes into a staging folder and only at commit swaps in the partitions it
-  produced, so a failed run leaves the previous partition untouched and never
-  a partial one. It needs at least one row per run.
-* ``write_run_partition`` overwrites the partition folder itself. An empty
-  result leaves an empty partition rather than the stale rows of an earlier
-  run, which the dynamic mode would keep.
+"""Sinks: tables made of runs.
+
+Every writing run has a folder of its own, ``<table>/<key>/run-<time>-<id>``,
+and counts only once Spark has committed it (``_SUCCESS``). Nothing is replaced
+in place: a stopped run leaves the previous one readable, runs side by side
+don't touch each other's files, and a returned DataFrame keeps reading the run
+it came from. ``key`` names what the rows were made from, so a later run can
+tell whether stored rows still hold.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +19,7 @@ from pyspark.sql import types as T
 
 from prognos import __version__
 from prognos.session import warehouse_dir
-from prognos.sources.fs import source_tag
+from prognos.sources import fs
 
 
 def output_root(spark: SparkSession, source_dir: str) -> str:
@@ -30,30 +28,35 @@ def output_root(spark: SparkSession, source_dir: str) -> str:
     The folder carries the library version: restartable jobs skip what is
     already stored, which must never be output of an older version's logic.
     """
-    return f"{warehouse_dir(spark)}/v{__version__}/{source_tag(source_dir)}"
+    return f"{warehouse_dir(spark)}/v{__version__}/{fs.source_tag(source_dir)}"
 
 
-def partition_path(table: str, run_date: dt.date) -> str:
-    return f"{table.rstrip('/')}/run_date={run_date.isoformat()}"
+def new_run(table: str, key: str) -> str:
+    """A folder for one run; later runs sort after earlier ones."""
+    now = dt.datetime.now(dt.timezone.utc)
+    return f"{table}/{key}/run-{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
-def write_run_dynamic(df: DataFrame, table: str) -> None:
-    """Replace the run_date partitions present in ``df``, atomically at job commit."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("run_date").parquet(table))
+def finished_runs(spark: SparkSession, table: str, key: str) -> list[str]:
+    """The committed runs of ``table`` under ``key``, newest first."""
+    names = sorted(fs.child_names(spark, f"{table}/{key}"), reverse=True)
+    return [path for name in names if fs.is_complete(spark, path := f"{table}/{key}/{name}")]
 
 
-def write_run_partition(df: DataFrame, table: str, run_date: dt.date) -> str:
-    """Replace the whole ``run_date`` partition with ``df`` (which may be empty)."""
-    path = partition_path(table, run_date)
-    df.drop("run_date").write.mode("overwrite").parquet(path)
+def write_run(df: DataFrame, table: str, key: str) -> str:
+    """Store ``df`` as a new run, partitioned by run_date, and return its folder."""
+    path = new_run(table, key)
+    df.write.partitionBy("run_date").parquet(path)
     return path
 
 
-def read_run(spark: SparkSession, table: str, run_date: dt.date, schema: T.StructType) -> DataFrame:
-    """The rows of one run, columns in ``schema`` order."""
-    data = T.StructType([f for f in schema.fields if f.name != "run_date"])
-    part = spark.read.schema(data).parquet(partition_path(table, run_date))
-    cols = [F.lit(run_date.isoformat()).cast("date").alias("run_date") if f.name == "run_date" else F.col(f.name)
-            for f in schema.fields]
-    return part.select(*cols)
+def days_of(spark: SparkSession, run: str) -> set[dt.date]:
+    """The run dates that a run holds rows of."""
+    prefix = "run_date="
+    return {dt.date.fromisoformat(name[len(prefix):]) for name in fs.child_names(spark, run) if name.startswith(prefix)}
+
+
+def read_run(spark: SparkSession, run: str, schema: T.StructType, days: list[dt.date] | None = None) -> DataFrame:
+    """The rows of one run, of some ``days`` or all, columns in ``schema`` order."""
+    rows = spark.read.schema(schema).parquet(run).select(*schema.names)
+    return rows if days is None else rows.where(F.col("run_date").isin(days))

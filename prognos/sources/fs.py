@@ -44,3 +44,16 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def contents_tag(spark: SparkSession, paths: list[str]) -> str:
+    """A short name for what the files under ``paths`` hold now: their names, sizes and times of change."""
+    found = []
+    for path in paths:
+        p, fs = _path(spark, path)
+        if fs.exists(p):
+            files = fs.listFiles(p, True)
+            while files.hasNext():
+                f = files.next()
+                found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode("utf-8")).hexdigest()[:12]

@@ -4,7 +4,7 @@ A run copies each source table once, checked against its declared schema,
 into ``<root>/<table>.parquet``; every report of the run then reads only the
 snapshot, so all of them see the same data even while the operational
 database keeps changing. A copy is complete once Spark committed it
-(``_SUCCESS``), so a restarted run skips the tables already staged.
+(``_SUCCESS``); a snapshot is complete once all its tables are.
 """
 
 from __future__ import annotations
@@ -30,6 +30,11 @@ def stage_snapshot(spark: SparkSession, source_dir: str, snapshot_root: str,
     return copied
 
 
+def is_staged(spark: SparkSession, snapshot_root: str, names=tuple(SOURCE_SCHEMAS)) -> bool:
+    """Whether every table of the snapshot was copied in full."""
+    return all(is_complete(spark, table_path(snapshot_root, name)) for name in names)
+
+
 def snapshot_summary(spark: SparkSession, snapshot_root: str, names=tuple(SOURCE_SCHEMAS)) -> DataFrame:
     """Row count and rows with a NULL first column, per staged table."""
     parts = []

@@ -25,9 +25,9 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else float(f"{v:.12g}")
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(f"{float(v):.12g}")
     if isinstance(v, dt.datetime):
         return v.isoformat(sep=" ")
     if isinstance(v, dt.date):
@@ -66,8 +66,15 @@ def diff(left: list[tuple], right: list[tuple], limit: int = 5) -> str:
     return f"only in spark ({sum((a - b).values())}): {only_l}\nonly in duckdb ({sum((b - a).values())}): {only_r}"
 
 
+def close(left: tuple, right: tuple) -> bool:
+    """Equal rows, with numbers compared by relative error."""
+    return all(math.isclose(a, b, rel_tol=1e-10) if isinstance(a, float) and isinstance(b, float) else a == b
+               for a, b in zip(left, right, strict=True))
+
+
 def assert_same(df, source_dir: str, sql: str) -> None:
     cols, expected = duck_rows(source_dir, sql)
     assert df.columns == cols, f"columns differ: {df.columns} vs {cols}"
     got = spark_rows(df)
-    assert got == expected, diff(got, expected)
+    same = len(got) == len(expected) and all(map(close, got, expected))
+    assert same, diff(got, expected)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from prognos import jobs
 from prognos.operators.sites import SiteList
 from prognos.plans import reports as R
-from prognos.sinks import partition_path, write_run_partition
+from prognos.sinks import finished_runs, new_run
 from prognos.sources import SchemaMismatch, load_table, load_tables
 from prognos.sources.snapshot import snapshot_summary, stage_snapshot
 
@@ -34,28 +36,31 @@ def run_at(spark):
     spark.conf.unset("spark.prognos.asOf")
 
 
-def test_digest_rerun_replaces_only_its_partition(spark, sf0001, run_at):
+def test_a_digest_stays_readable_after_later_runs(spark, sf0001, run_at):
     run_at("2026-11-29T04:15:00")
-    first = jobs.daily_digest(spark, sf0001).count()
-    run_at("2026-11-30T04:15:00")
-    jobs.daily_digest(spark, sf0001).count()
-    table = jobs.digest_table(spark, sf0001)
-    other = mtimes(partition_path(table, dt.date(2026, 11, 30)).replace("file:", ""))
-    run_at("2026-11-29T04:15:00")
-    again = jobs.daily_digest(spark, sf0001).count()
-    assert again == first
-    assert mtimes(partition_path(table, dt.date(2026, 11, 30)).replace("file:", "")) == other
-    days = {r[0] for r in spark.read.parquet(table).select("run_date").distinct().collect()}
-    assert {dt.date(2026, 11, 29), dt.date(2026, 11, 30)} <= days
+    first = jobs.daily_digest(spark, sf0001)
+    rows = first.count()
+    assert jobs.daily_digest(spark, sf0001).count() == rows
+    month = jobs.backfill_digest(spark, sf0001, [dt.date(2026, 11, 28), dt.date(2026, 11, 29)])
+    stored = month.count()
+    jobs.daily_digest(spark, sf0001)
+    assert first.count() == rows and month.count() == stored
+
 
+def test_a_stopped_write_leaves_the_previous_run_current(spark):
+    table = tempfile.mkdtemp(prefix="prognos-runs-") + "/table"
+    done, stopped = new_run(table, "key"), new_run(table, "key")
+    spark.range(3).write.parquet(done)
+    os.makedirs(stopped)
+    open(f"{stopped}/part-unfinished", "w").close()
+    assert finished_runs(spark, table, "key") == [done]
 
-def test_empty_report_leaves_an_empty_partition(spark):
-    table = tempfile.mkdtemp(prefix="prognos-report-") + "/unusual"
-    day = dt.date(2026, 11, 30)
-    full = spark.range(3).select(F.col("id"), F.lit(day).alias("run_date"))
-    write_run_partition(full, table, day)
-    write_run_partition(full.limit(0), table, day)
-    assert spark.read.parquet(partition_path(table, day)).count() == 0
+
+def test_snapshot_and_report_tables_run_side_by_side(spark, sf0001, run_at):
+    run_at("2026-11-27T04:15:00")
+    with ThreadPoolExecutor(2) as pool:
+        runs = [pool.submit(job, spark, sf0001) for job in (jobs.source_snapshot_load, jobs.report_tables_write)]
+        assert [run.result().count() for run in runs] == [11, 7]
 
 
 def test_report_tables_count_what_the_reports_hold(spark, sf0001):
@@ -113,11 +118,37 @@ def test_baseline_refresh_accepts_all_changes(spark, sf0001):
                                    SiteList(t["monitored_restaurants"])).count() == 0
 
 
-def test_backfill_skips_days_already_written(spark, sf0001):
+def test_refreshed_baseline_is_read_when_chosen(spark, sf0001):
+    jobs.opening_hours_baseline_refresh(spark, sf0001)
+    assert jobs.opening_hours_changes(spark, sf0001).count() > 0
+    spark.conf.set("spark.prognos.refreshedBaseline", "true")
+    try:
+        assert jobs.opening_hours_changes(spark, sf0001).count() == 0
+    finally:
+        spark.conf.unset("spark.prognos.refreshedBaseline")
+
+
+def test_backfill_skips_only_days_made_from_the_same_settings_and_files(spark, sf0001):
+    source = tempfile.mkdtemp(prefix="prognos-source-") + "/tables"
+    shutil.copytree(sf0001, source, copy_function=shutil.copyfile)
+    os.chmod(source, 0o755)
     days = [dt.date(2026, 11, 27), dt.date(2026, 11, 28)]
-    jobs.backfill_digest(spark, sf0001, days[:1]).count()
-    table = jobs.digest_table(spark, sf0001)
-    first = mtimes(partition_path(table, days[0]).replace("file:", ""))
-    rows = jobs.backfill_digest(spark, sf0001, days)
-    assert mtimes(partition_path(table, days[0]).replace("file:", "")) == first
+
+    def runs() -> list[str]:
+        return finished_runs(spark, jobs.digest_table(spark, source), jobs.digest_key(spark, source))
+
+    jobs.backfill_digest(spark, source, days[:1])
+    first = runs()
+    rows = jobs.backfill_digest(spark, source, days)
     assert {r[0] for r in rows.select("run_date").distinct().collect()} == set(days)
+    assert len(runs()) == 2 and runs()[1:] == first
+    jobs.backfill_digest(spark, source, days)
+    assert len(runs()) == 2
+    fresh = rows.where("section = 'feed_freshness'").count()
+    spark.conf.set("spark.prognos.exclude", "")
+    try:
+        assert jobs.backfill_digest(spark, source, days).where("section = 'feed_freshness'").count() > fresh
+    finally:
+        spark.conf.unset("spark.prognos.exclude")
+    os.utime(f"{source}/predictions.parquet", (1, 1))
+    assert runs() == []

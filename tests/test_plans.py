@@ -28,7 +28,7 @@ def test_date_bounds_and_site_list_reach_the_scan(spark, sf001):
     plan = physical(jobs.month_to_date_error(spark, sf001))
     assert "GreaterThanOrEqual(gastronomic_day,2026-11-01)" in plan
     assert "LessThanOrEqual(date,2026-11-29)" in plan
-    assert "In(restaurant, [" in plan
+    assert "GreaterThanOrEqual(restaurant," in plan and "LessThanOrEqual(restaurant," in plan
 
 
 def test_trailing_window_bounds_reach_both_fact_scans(spark, sf001):

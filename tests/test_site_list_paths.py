@@ -1,8 +1,11 @@
-"""Reports give the same rows whether the allow-list is inlined as an IN
-predicate or, beyond its size bound, used as a semi join."""
+"""The allow-list has one plan at every length."""
 
 from __future__ import annotations
 
+import re
+
+from pyspark.sql import functions as F
+
 from prognos.operators.sites import SiteList
 from prognos.plans import reports as R
 from prognos.settings import RunSettings
@@ -24,14 +27,26 @@ def reports(t, sites, as_of):
     }
 
 
-def test_inline_and_join_paths_agree(spark, sf001):
+def test_a_long_list_gives_the_same_rows_and_bounds(spark, sf001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     t = load_tables(spark, sf001)
     as_of = RunSettings().as_of
-    inline = SiteList(t["monitored_restaurants"])
-    joined = SiteList(t["monitored_restaurants"], inline_limit=0)
-    assert inline.small and not joined.small
-    a, b = reports(t, inline, as_of), reports(t, joined, as_of)
+    monitored = t["monitored_restaurants"]
+    # 2,000 more names that match no site, after all others in order.
+    unknown = spark.range(2000).select((F.col("id") + 1000).cast("int").alias("site_pos"),
+                                       F.concat(F.lit("Kvern "), F.col("id").cast("string")).alias("restaurant"))
+    short, long = SiteList(monitored), SiteList(monitored.unionByName(unknown))
+    a, b = reports(t, short, as_of), reports(t, long, as_of)
     for name in a:
-        assert bag(a[name]) == bag(b[name]), name
-    plan = b["mtd"]._jdf.queryExecution().executedPlan().toString()
-    assert "In(restaurant, [" not in plan
+        if name != "drift":  # that report has a row for each listed site, known or not
+            assert bag(a[name]) == bag(b[name]), name
+    plan = b["trailing"]._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"GreaterThanOrEqual\(gastronomic_day,\d{4}-\d\d-\d\d\)", plan)
+    assert re.search(r"LessThanOrEqual\(date,\d{4}-\d\d-\d\d\)", plan)
+
+
+def test_an_empty_list_keeps_nothing(spark, sf0001):
+    t = load_tables(spark, sf0001)
+    sites = SiteList(t["monitored_restaurants"].limit(0))
+    assert sites.keep(t["predictions"]).count() == 0
+    assert R.trailing_sales_vs_forecast(t["sales_data"], t["predictions"], sites).count() == 0
