@@ -8,6 +8,7 @@ ascending order of document id. A part's place in the whole corpus is the sum of
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -24,6 +25,7 @@ from prognos.llm.storage import new_folder, stored
 
 #: Words whose ids a task remembers.
 REMEMBERED = 400_000
+PLAIN_WORD = re.compile(rb"([A-Za-z]+)([.,]?)")
 
 
 class WordEncoder:
@@ -37,13 +39,31 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[bytes, list[int]] = {}
+        self.pieces: dict[str, list[int]] = {}
+        # Whether ASCII letters with a mark behind them split into just these, in lower case.
+        self.plain = all(self._split(f"Ab{mark}") == ["ab", mark] for mark in ".,")
+
+    def _piece(self, piece: str) -> list[int]:
+        ids = self.pieces.get(piece)
+        if ids is None:
+            if len(self.pieces) >= REMEMBERED:
+                self.pieces.clear()
+            ids = self.pieces[piece] = [token.id for token in self.tokenizer.model.tokenize(piece)]
+        return ids
+
+    def _split(self, text: str) -> list[str]:
+        own = self.tokenizer
+        return [piece for piece, _ in own.pre_tokenizer.pre_tokenize_str(own.normalizer.normalize_str(text))]
 
     def _word(self, word: bytes) -> list[int]:
-        text, own = word.decode(), self.tokenizer
+        if self.plain and (found := PLAIN_WORD.fullmatch(word)):
+            letters, mark = found.groups()
+            ids = self._piece(letters.lower().decode())
+            return ids + self._piece(mark.decode()) if mark else ids
+        text = word.decode()
         if any(s in text for s in self.special):
-            return own.encode(text, add_special_tokens=False).ids
-        pieces = own.pre_tokenizer.pre_tokenize_str(own.normalizer.normalize_str(text))
-        return [token.id for piece, _ in pieces for token in own.model.tokenize(piece)]
+            return self.tokenizer.encode(text, add_special_tokens=False).ids
+        return [i for piece in self._split(text) for i in self._piece(piece)]
 
     def encode(self, text: str) -> list[int]:
         ids: list[int] = []
