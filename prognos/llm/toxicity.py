@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from heapq import nsmallest
 from math import exp, log
 
 import numpy as np
@@ -22,7 +23,7 @@ AFFIXES = (4, 5, 6)
 #: Words per training sequence.
 WINDOW = 64
 #: Words whose weights a task remembers.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 THRESHOLD = 0.3
 
 
@@ -120,34 +121,40 @@ class ToxicityModel:
         return out
 
 
-def _unlike(rows: list[tuple[str, int]]) -> Iterator[tuple[list[str], int]]:
-    """The words of each text, leaving out copies and near copies, which would make any of their words look telling."""
-    seen: set[tuple[int, int]] = set()
+def _unlike(rows: list[tuple[str, int]]) -> Iterator[tuple[str, int]]:
+    """The texts without copies and near copies, which would make any of their words look telling."""
+    seen: set[int] = set()
     for text, toxic in rows:
         words = text.split()
         runs = {" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))}
-        own = {(seed, min(xxhash.xxh3_64_intdigest(r, seed) for r in runs)) for seed in range(3)}
+        own = set(nsmallest(3, map(xxhash.xxh3_64_intdigest, runs)))
         if not own & seen:
-            yield words, toxic
+            yield text, toxic
         seen |= own
 
 
-def _telling(texts: list[tuple[list[str], int]]) -> dict[str, float]:
-    """Features at least ten times as frequent in toxic texts, with how far beyond chance: 1 is sure, less is weaker."""
-    by_word: dict[str, tuple[str, ...]] = {}
-    counts = (Counter(), Counter())
-    for words, toxic in texts:
-        distinct = set(words)
-        for w in distinct:
-            if w not in by_word:
-                by_word[w] = word_features(w)
-        counts[toxic].update(set().union(*(by_word[w] for w in distinct)))
-    n_toxic = sum(toxic for _, toxic in texts)
-    expected = n_toxic / max(1, len(texts))
-    out, sure = {}, log(100 * (len(counts[0]) + len(counts[1]) + 1))
-    for name, hits in counts[1].items():
-        other = counts[0][name]
-        if hits < 3 or hits * (len(texts) - n_toxic) < 10 * other * n_toxic or expected in (0, 1):
+def _features_of(text: str) -> set[str]:
+    return {f for word in set(text.split()) for f in word_features(word)}
+
+
+def _telling(texts: list[tuple[str, int]]) -> dict[str, float]:
+    """Features at least ten times as frequent in toxic texts, with how far beyond chance: 1 is sure, less is weaker.
+
+    Only features of at least three toxic texts are counted in the others, which keeps the counts small.
+    """
+    toxic_hits = Counter(f for text, toxic in texts if toxic for f in _features_of(text))
+    tried, n_toxic = len(toxic_hits), sum(toxic for _, toxic in texts)
+    toxic_hits = {f: n for f, n in toxic_hits.items() if n >= 3}
+    if n_toxic in (0, len(texts)):
+        return {}
+    others: Counter = Counter()
+    for text, toxic in texts:
+        if not toxic:
+            others.update(_features_of(text) & toxic_hits.keys())
+    expected, out, sure = n_toxic / len(texts), {}, log(100 * (tried + 1))
+    for name, hits in toxic_hits.items():
+        other = others[name]
+        if hits * (len(texts) - n_toxic) < 10 * other * n_toxic:
             continue
         share = hits / (hits + other)
         beyond = hits * log(share / expected) + (other * log((1 - share) / (1 - expected)) if other else 0.0)
@@ -156,7 +163,7 @@ def _telling(texts: list[tuple[list[str], int]]) -> dict[str, float]:
     return out
 
 
-def _fit_field(windows: Counter, n_features: int, rounds: int = 80) -> tuple[np.ndarray, float, np.ndarray]:
+def _fit_field(windows: Counter, n_features: int, rounds: int = 40) -> tuple[np.ndarray, float, np.ndarray]:
     """Weights, bias and steps by gradient ascent on the regularised likelihood of counted windows.
 
     A window is a tuple of (position, feature numbers, label) for its words with features; all others are plain.
@@ -217,11 +224,14 @@ def fit_toxicity(rows: list[tuple[str, int]]) -> ToxicityModel:
     number = {name: i for i, name in enumerate(telling)}
     windows: Counter = Counter()
     known: dict[str, tuple[tuple[int, ...], int]] = {}
-    for words, toxic in texts:
+    for text, toxic in texts:
+        words = text.split()
         for at in range(0, max(1, len(words)), WINDOW):
             key = []
             for i, w in enumerate(words[at : at + WINDOW]):
                 if w not in known:
+                    if len(known) >= REMEMBERED:
+                        known.clear()
                     own = [f for f in word_features(w) if f in telling]
                     known[w] = tuple(number[f] for f in own), int(any(telling[f] >= 1 for f in own))
                 if known[w][0]:
@@ -230,8 +240,8 @@ def fit_toxicity(rows: list[tuple[str, int]]) -> ToxicityModel:
     weights, bias, steps = _fit_field(windows, len(number))
     model = ToxicityModel(dict(zip(number, weights.tolist(), strict=True)), bias, tuple(steps.tolist()), 0.0, 1.0)
     groups = {True: [1, 2], False: [0, 1]}  # toxic texts and all, with one more of each kind's own label
-    for words, toxic in texts:
-        found = any(p > 0.5 for _, p in model.marginals(words))
+    for text, toxic in texts:
+        found = any(p > 0.5 for _, p in model.marginals(text.split()))
         groups[found][0] += toxic
         groups[found][1] += 1
     model.base, model.top = groups[False][0] / groups[False][1], groups[True][0] / groups[True][1]
@@ -239,7 +249,7 @@ def fit_toxicity(rows: list[tuple[str, int]]) -> ToxicityModel:
     return model
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 12_000) -> ToxicityModel:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 6_000) -> ToxicityModel:
     """Fit on the texts of at most `sample_rows` labels (doc_id, toxic), chosen by hash; null labels are left out."""
     chosen = (
         labels.filter("toxic is not null and doc_id is not null")
