@@ -235,21 +235,23 @@ def test_neighbours_are_mostly_the_nearest(spark):
     assert hits >= 0.9 * 150 and len(found) == 150
 
 
-def test_backoff_scores_match_plain_counts(spark):
-    texts = {1: "a b a b c", 2: "a b", 3: None, 4: "c", 5: ""}
-    found = {r.doc_id: r for r in lm.backoff_scores(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
-    words = {i: (t or "").split() for i, t in texts.items()}
-    pairs = Counter(p for w in words.values() for p in zip(["", *w], w, strict=False))
-    single, before = Counter(w for own in words.values() for w in own), Counter()
-    for (a, _), n in pairs.items():
-        before[a] += n
-    for i, own in words.items():
-        scores = [
-            log(pairs[p] / before[p[0]]) if pairs[p] > 1 else log(0.4 * single[p[1]] / single.total())
-            for p in zip(["", *own], own, strict=False)
-        ]
-        assert found[i].n_words == len(own)
-        assert found[i].score == (pytest.approx(np.mean(scores)) if own else None)
+def test_backoff_scores_match_plain_counts(spark, docs):
+    few = [(1, "a b a b c"), (2, "a b"), (3, None), (4, "c"), (5, "")]
+    for rows in (few, [(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()], []):
+        words = [(i, (t or "").encode().lower().split()) for i, t in rows]
+        pairs = Counter(p for _, w in words for p in zip([b"", *w], w, strict=False))
+        single, before = Counter(w for _, own in words for w in own), Counter()
+        for (a, _), n in pairs.items():
+            before[a] += n
+        expected = Counter()
+        for i, own in words:
+            scores = [
+                log(pairs[p] / before[p[0]]) if pairs[p] > 1 else log(0.4 * single[p[1]] / single.total())
+                for p in zip([b"", *own], own, strict=False)
+            ]
+            expected[i, len(own), round(float(np.mean(scores)), 9) if own else None] += 1
+        found = lm.backoff_scores(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+        assert Counter((r.doc_id, r.n_words, r.score if r.score is None else round(r.score, 9)) for r in found) == expected
 
 
 def test_pipeline_stages_keep_columns_and_accept_empty_tables(spark, docs, labels, tmp_path):
