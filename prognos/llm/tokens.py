@@ -11,7 +11,7 @@ import posixpath
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,67 +23,75 @@ from tokenizers import Tokenizer
 
 from prognos.llm.storage import new_folder, stored
 
-#: Words whose ids a task remembers.
-REMEMBERED = 400_000
+#: Words, and pieces of words, whose ids a task remembers.
+REMEMBERED = 600_000
 PLAIN_WORD = re.compile(rb"([A-Za-z]+)([.,]?)")
 
 
+class Remembered(dict):
+    """The result of `find` for each key, worked out when first asked for."""
+
+    def __init__(self, find: Callable[[bytes], bytes]):
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, key: bytes) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        found = self[key] = self.find(key)
+        return found
+
+
 class WordEncoder:
     """Encodes texts word by word, for tokenizers that never join characters across white space.
 
-    Most words of a corpus repeat, so their ids are looked up; a new word goes through the tokenizer's own normalizer,
-    splitter and model.
+    Most words of a corpus repeat, so their ids are looked up, in the bytes that files hold; a new word goes through the
+    tokenizer's own normalizer, splitter and model. `largest` is an id that has to fit besides the tokenizer's own.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, largest: int = 0):
         self.tokenizer = Tokenizer.from_file(path)
+        self.id_type = np.dtype("<u2" if max(largest, self.tokenizer.get_vocab_size()) <= 0xFFFF else "<u4")
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[bytes, list[int]] = {}
-        self.pieces: dict[str, list[int]] = {}
+        self.words, self.pieces = Remembered(self._word), Remembered(self._piece)
         # Whether ASCII letters with a mark behind them split into just these, in lower case.
         self.plain = all(self._split(f"Ab{mark}") == ["ab", mark] for mark in ".,")
 
-    def _piece(self, piece: str) -> list[int]:
-        ids = self.pieces.get(piece)
-        if ids is None:
-            if len(self.pieces) >= REMEMBERED:
-                self.pieces.clear()
-            ids = self.pieces[piece] = [token.id for token in self.tokenizer.model.tokenize(piece)]
-        return ids
+    def _bytes(self, ids: list[int]) -> bytes:
+        return np.array(ids, self.id_type).tobytes()
+
+    def _piece(self, piece: bytes) -> bytes:
+        return self._bytes([token.id for token in self.tokenizer.model.tokenize(piece.decode())])
 
     def _split(self, text: str) -> list[str]:
         own = self.tokenizer
         return [piece for piece, _ in own.pre_tokenizer.pre_tokenize_str(own.normalizer.normalize_str(text))]
 
-    def _word(self, word: bytes) -> list[int]:
+    def _word(self, word: bytes) -> bytes:
         if self.plain and (found := PLAIN_WORD.fullmatch(word)):
             letters, mark = found.groups()
-            ids = self._piece(letters.lower().decode())
-            return ids + self._piece(mark.decode()) if mark else ids
+            ids = self.pieces[letters.lower()]
+            return ids + self.pieces[mark] if mark else ids
         text = word.decode()
         if any(s in text for s in self.special):
-            return self.tokenizer.encode(text, add_special_tokens=False).ids
-        return [i for piece in self._split(text) for i in self._piece(piece)]
+            return self._bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        return b"".join(self.pieces[piece.encode()] for piece in self._split(text))
+
+    def encoded(self, text: str) -> bytes:
+        """The ids of a text as little-endian unsigned integers of `id_type`."""
+        return b"".join(map(self.words.__getitem__, text.encode().split()))
 
     def encode(self, text: str) -> list[int]:
-        ids: list[int] = []
-        known = self.known
-        for word in text.encode().split():
-            own = known.get(word)
-            if own is None:
-                if len(known) >= REMEMBERED:
-                    known.clear()
-                own = known[word] = self._word(word)
-            ids += own
-        return ids
+        return np.frombuffer(self.encoded(text), self.id_type).tolist()
 
 
 def _write_part(
     batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str, end_id: int
 ) -> Iterator[pa.RecordBatch]:
     """Write one part under a name of its own, so that a repeated or doubled task never touches another's files."""
-    encoder = WordEncoder(tokenizer)
-    size = np.dtype("<u2" if max(end_id, encoder.tokenizer.get_vocab_size()) <= 0xFFFF else "<u4")
+    encoder = WordEncoder(tokenizer, end_id)
+    width = encoder.id_type.itemsize
+    end = end_id.to_bytes(width, "little")
     place, root = files.FileSystem.from_uri(folder)
     part = TaskContext.get().partitionId()
     name = posixpath.join(root, f"part-{part:06d}-{uuid.uuid4().hex}")
@@ -91,9 +99,9 @@ def _write_part(
     with place.open_output_stream(f"{name}.tokens") as out:
         for batch in batches:
             for text in batch["text"]:
-                own = np.array([*encoder.encode(text.as_py() or ""), end_id], size)
-                out.write(own.tobytes())
-                starts.append(starts[-1] + len(own))
+                own = encoder.encoded(text.as_py() or "") + end
+                out.write(own)
+                starts.append(starts[-1] + len(own) // width)
             ids.append(batch["doc_id"])
     if not ids:
         place.delete_file(f"{name}.tokens")
@@ -104,7 +112,7 @@ def _write_part(
     with place.open_output_stream(f"{name}.docs") as out, pa.ipc.new_file(out, table.schema) as writer:
         writer.write_table(table)
     yield pa.RecordBatch.from_pylist(
-        [{"part": part, "name": name, "width": size.itemsize, "n_docs": len(starts) - 1, "n_tokens": starts[-1]}]
+        [{"part": part, "name": name, "width": width, "n_docs": len(starts) - 1, "n_tokens": starts[-1]}]
     )
 
 
