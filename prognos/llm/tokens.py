@@ -12,6 +12,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -85,11 +86,17 @@ class WordEncoder:
         return np.frombuffer(self.encoded(text), self.id_type).tolist()
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str, largest: int) -> WordEncoder:
+    """One encoder for all tasks that a worker process runs, so that each starts with the words of those before."""
+    return WordEncoder(path, largest)
+
+
 def _write_part(
     batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str, end_id: int
 ) -> Iterator[pa.RecordBatch]:
     """Write one part under a name of its own, so that a repeated or doubled task never touches another's files."""
-    encoder = WordEncoder(tokenizer, end_id)
+    encoder = _encoder(tokenizer, end_id)
     width = encoder.id_type.itemsize
     end = end_id.to_bytes(width, "little")
     place, root = files.FileSystem.from_uri(folder)
