@@ -17,20 +17,23 @@ from pyspark.sql import functions as F
 from prognos.functions import periods as P
 from prognos.operators.sites import SiteList
 from prognos.plans import accuracy as A_
+from prognos.plans import breakdowns as B
 from prognos.plans import digest as D
 from prognos.plans import digest_history as H
 from prognos.plans import feeds as FD
 from prognos.plans import forecasts as F_
 from prognos.plans import quality as Q
 from prognos.plans import reports as R
+from prognos.plans import restatement as RS
 from prognos.plans import sales as S_
 from prognos.plans import sites as ST
-from prognos.schemas import FEEDS, OPENING_HOURS, SOURCE_SCHEMAS
+from prognos.plans import upkeep as U
+from prognos.schemas import FEEDS, OPENING_HOURS, PREDICTIONS, PRODUCT_SALES, SOURCE_SCHEMAS
 from prognos.settings import run_settings
 from prognos.sinks import days_of, finished_runs, new_run, output_root, read_run, write_run
 from prognos.sources import fs, load_tables
 from prognos.sources.snapshot import is_staged, snapshot_summary, stage_snapshot
-from prognos.sources.tables import Tables, table_path
+from prognos.sources.tables import Tables, load_table, table_path
 from prognos.streaming import jobs as SJ
 from prognos.streaming.sources import read_stream
 from prognos.streaming.table import VersionedTable
@@ -222,6 +225,33 @@ def error_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     return A_.error_quantiles_approx(t["sales_data"], t["predictions"])
 
 
+def forecast_vs_last_week(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = load_tables(spark, source_dir)
+    return A_.forecast_vs_last_week(t["sales_data"], t["predictions"])
+
+
+def month_error_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every run day from the first of the run's month to the run day."""
+    t, s = load_tables(spark, source_dir), run_settings(spark)
+    return RS.month_error_restatement(t["sales_data"], t["predictions"], SiteList(t["monitored_restaurants"]),
+                                      s.today.replace(day=1), s.today, s.as_of.time())
+
+
+def feed_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = load_tables(spark, source_dir)
+    return B.feed_reconciliation(t["predictions"], {name: (t[table], by) for name, table, by in B.BREAKDOWNS})
+
+
+def product_mix_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    sold = load_table(spark, source_dir, "product_sales", PRODUCT_SALES)
+    return B.product_mix_accuracy(load_tables(spark, source_dir)["product_mix_predictions"], sold)
+
+
+def supergroup_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    t, sold = load_tables(spark, source_dir), load_table(spark, source_dir, "product_sales", PRODUCT_SALES)
+    return B.supergroup_accuracy(t["supergroup_predictions"], sold, t["restaurants"])
+
+
 # Sites and opening hours.
 
 FACT_TABLES = ("sales_data", "predictions", "predictions_by_hour", "supergroup_predictions",
@@ -406,6 +436,62 @@ def opening_hours_baseline_refresh(spark: SparkSession, source_dir: str) -> Data
     return spark.read.schema(OPENING_HOURS).parquet(target)
 
 
+def monitoring_cycle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The digests of the day before the run day and of the run day, with the first one's opening-hours changes accepted.
+
+    Each run reads its own snapshot. Once its digest is stored, the opening
+    hours of that snapshot are the baseline of the next run.
+    """
+    s, root = run_settings(spark), f"{output_root(spark, source_dir)}/monitoring_cycle"
+    accepted, digests = {}, []
+    for run in (s.at(s.as_of - dt.timedelta(days=1)), s):
+        day = f"run_date={run.today.isoformat()}"
+        snapshot = new_run(f"{root}/snapshots", day)
+        stage_snapshot(spark, source_dir, snapshot)
+        tables = Tables(spark, snapshot, frames=accepted).preload()
+        digests.append(write_run(D.daily_digest(tables, run), f"{root}/digests", day))
+        baseline = new_run(f"{root}/opening_hours_baseline", day)
+        tables["opening_hours"].write.parquet(baseline)
+        accepted = {"opening_hours_baseline": spark.read.schema(OPENING_HOURS).parquet(baseline)}
+    return functools.reduce(DataFrame.unionByName, [read_run(spark, run, D.DIGEST_SCHEMA) for run in digests])
+
+
+class RowsLost(RuntimeError):
+    """The parts that a job wrote don't add up to its input."""
+
+
+def _check_rows(written: int, source: int, table: str) -> None:
+    if written != source:
+        raise RowsLost(f"{table}: {source} rows read, {written} accounted for")
+
+
+def clean_sales_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the clean daily sales table, and beside it the rows without a site; returns the former."""
+    t = load_tables(spark, source_dir)
+    placed = U.with_site(t["sales_data"], t["restaurants"])
+    run = new_run(f"{output_root(spark, source_dir)}/clean_sales", "loads")
+    placed.where("site is null").drop("site").write.parquet(f"{run}/without_site")
+    U.clean_daily_sales(placed).write.parquet(f"{run}/daily")
+    clean = spark.read.parquet(f"{run}/daily")
+    used = clean.agg(F.sum(F.col("batches") + F.col("repeats"))).first()[0] or 0
+    _check_rows(used + spark.read.parquet(f"{run}/without_site").count(), t["sales_data"].count(), "sales_data")
+    return clean
+
+
+def forecast_archive(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Split the forecasts into those that reports still need, which are returned, and an archive.
+
+    Both parts are written by one run that counts only as a whole, so a stop
+    half-way neither loses nor repeats a row. The source table stays as it is.
+    """
+    forecasts = load_tables(spark, source_dir)["predictions"]
+    run = new_run(f"{output_root(spark, source_dir)}/forecast_archive", "splits")
+    U.with_archive_flag(forecasts, run_settings(spark).today).write.partitionBy("part").parquet(run)
+    parts = spark.read.schema(f"{PREDICTIONS.toDDL()}, part string").parquet(run)
+    _check_rows(parts.count(), forecasts.count(), "predictions")
+    return parts.where("part = 'kept'").drop("part")
+
+
 # Streams, driven until the data available at start is processed.
 
 def _stream_root(spark: SparkSession, source_dir: str, name: str) -> str:

@@ -253,3 +253,24 @@ def error_quantiles_approx(sales: DataFrame, forecasts: DataFrame, accuracy: int
             .agg(F.count(F.lit(1)).alias("n"),
                  F.percentile_approx("abs_pct_error", 0.5, accuracy).alias("p50"),
                  F.percentile_approx("abs_pct_error", 0.9, accuracy).alias("p90")))
+
+
+def forecast_vs_last_week(sales: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Per site: the forecast's mean error beside that of expecting last week's sales of the same weekday.
+
+    ``skill`` is the share of the simple guess's error that the forecast
+    avoids. Days count if both weeks' sales and a non-zero forecast are known.
+    """
+    week_before = Window.partitionBy("restaurant").orderBy(F.unix_date("gastronomic_day")).rangeBetween(-7, -7)
+    daily = named_daily_sales(sales).withColumn("last_week", F.sum("sales").over(week_before))
+    latest = latest_single(forecasts, value_cols=("total_gross",), ties_col=None)
+    days = (daily.where("sales is not null and last_week is not null")
+            .join(latest.where("total_gross <> 0").withColumnRenamed("date", "gastronomic_day"),
+                  ["restaurant", "gastronomic_day"])
+            .select("restaurant", F.abs(F.col("sales") - F.col("total_gross")).alias("error"),
+                    F.abs(F.col("sales") - F.col("last_week")).alias("guess_error")))
+    out = days.groupBy("restaurant").agg(
+        F.count(F.lit(1)).alias("days"), F.avg(F.col("error").cast("double")).alias("forecast_error"),
+        F.avg(F.col("guess_error").cast("double")).alias("last_week_error"),
+        F.count(F.when(F.col("error") < F.col("guess_error"), F.lit(1))).alias("forecast_better"))
+    return out.withColumn("skill", 1 - F.try_divide("forecast_error", "last_week_error"))

@@ -29,6 +29,12 @@ SALES_DATA = _struct(
     ("total_net", AMOUNT), ("total_gross", AMOUNT), ("guests", T.IntegerType()), ("loaded_at", TS),
 )
 
+# Read only by the product reports, so it is no part of a run's snapshot.
+PRODUCT_SALES = _struct(
+    ("gastronomic_day", T.DateType()), ("restaurant", T.StringType()), ("product_group", T.StringType()),
+    ("supergroup", T.StringType()), ("quantity", T.IntegerType()), ("total_net", AMOUNT), ("loaded_at", TS),
+)
+
 PREDICTIONS = _struct(
     ("id", T.LongType()), ("date", T.DateType()), ("restaurant", T.StringType()),
     ("total_gross", AMOUNT), ("created_at", TS), ("percentage_difference", AMOUNT),
