@@ -9,6 +9,7 @@ expressions.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import inf, log, nextafter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -100,16 +101,19 @@ def ratios(stats: str = "stats.") -> list[Column]:
 
 
 def _cuts(labelled: DataFrame, steps: int) -> dict[str, list[float]]:
-    """For each ratio, up to `steps` thresholds at its quantiles over all labelled rows."""
-    at = [i / (steps + 1) for i in range(1, steps + 1)]
-    found = labelled.agg(*[F.percentile_approx(name, at, 10_000).alias(name) for name in RATIOS]).first()
-    return {name: sorted(set(found[name] or [])) for name in RATIOS}
+    """Thresholds for each ratio: the smallest and largest value and `steps` quantiles of the poor rows, and of the good.
+
+    Each class has quantiles of its own, so that few poor rows among many good ones still lie on both sides of some
+    threshold. The next number after each value is a threshold too, which puts rows equal to it on the other side.
+    """
+    at = [i / (steps + 1) for i in range(steps + 2)]
+    found = labelled.groupBy("poor").agg(*[F.percentile_approx(name, at, 10_000).alias(name) for name in RATIOS]).collect()
+    values = {name: {x for row in found for x in row[name]} for name in RATIOS}
+    return {name: sorted(own | {nextafter(x, inf) for x in own}) for name, own in values.items()}
 
 
 def _gain(p: float, n: float, p0: float, n0: float) -> float:
     """How much surer, in nats over all poor rows covered, a narrowed rule is than the one before."""
-    from math import log
-
     return p * (log((p + 1e-9) / (p + n + 1e-9)) - log((p0 + 1e-9) / (p0 + n0 + 1e-9)))
 
 
@@ -125,10 +129,12 @@ def learn_rules(
     """
     labelled = labelled.filter("poor is not null")
     cuts = _cuts(labelled, steps)
-    bins = [
-        sum((F.when(F.col(name) >= cut, 1).otherwise(0) for cut in cuts[name]), start=F.lit(0)).alias(name)
-        for name in RATIOS
-    ]
+
+    def passed(name: str) -> Column:
+        offered = F.array(*map(F.lit, cuts[name])).cast("array<double>")
+        return F.size(F.filter(offered, lambda cut: cut <= F.col(name))).alias(name)
+
+    bins = [passed(name) for name in RATIOS]
     held_back = (F.pmod(F.xxhash64(*RATIOS, "row_hash"), F.lit(3)) == 0).alias("held_back")
     cells = stored(
         labelled.select(*bins, held_back, "poor").groupBy(*RATIOS, "held_back").agg(

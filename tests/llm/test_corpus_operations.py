@@ -103,6 +103,15 @@ def test_rules_reject_what_labels_call_poor(spark):
     assert none.filter("kept = base_failed").count() == 0
 
 
+def test_rules_find_few_poor_rows_among_many_good_ones(spark):
+    rng = random.Random(6)
+    rows = [(0.0, 0.0, 0.0, rng.random() / 9, 0.0, rng.uniform(4, 7), i, 0) for i in range(3000)]
+    rows += [(0.1, 0.0, 0.0, rng.random() / 9, 0.0, rng.uniform(4, 7), i, 1) for i in range(3000, 3040)]
+    labelled = spark.createDataFrame(rows, ", ".join(f"{name} double" for name in quality.RATIOS) + ", row_hash long, poor int")
+    number = quality.rule_number(quality.learn_rules(labelled))
+    assert labelled.filter((number > 0) != (F.col("poor") == 1)).isEmpty()
+
+
 def test_field_marginals_match_all_labelings():
     model = toxicity.ToxicityModel({"=bad": 3.0, "=odd": 1.0}, -2.0, (0.4, -0.3, -0.2, 0.5), 0.0, 1.0)
     words = "so bad and odd bad it is bad".split()
