@@ -1,81 +1,71 @@
 """Interleaving the rows of several sources so that every stretch of the result has the sources' target weights.
 
-Rows are dealt in blocks. Following Pfair scheduling, block b of a source with share q of Q must come between slot
-floor(b Q / q) and slot ceil((b + 1) Q / q); taking the earliest deadline among the released blocks meets all of them,
-so no source is ever a whole block ahead of or behind its target. The order repeats every Q slots, so it is worked out
-once and each row's position follows from its number within its source.
+Rows are dealt in blocks, by worst-case fair weighted fair queueing. Ideally all sources flow at once, at rates in
+proportion to their weights, and those that run out leave their share to the others. A block may be dealt once its first
+row would have begun to flow; of these blocks, that which would be through first comes next. So no source is ever a whole
+block ahead of or behind its exact target, however long the result is.
 """
 
 from __future__ import annotations
 
 import heapq
-import json
+from collections.abc import Iterator
+from functools import reduce
+from itertools import accumulate, islice
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from prognos.llm.storage import free_name
+from prognos.llm.storage import free_name, stored
 
 #: Sources with a share of their own; all others together form one more stream.
 NAMED_SOURCES = 64
-PLAN_SCHEMA = (
-    "array<struct<stream:int,starts:array<bigint>,"
-    "phases:array<struct<base:bigint,period_rows:bigint,share:bigint,offsets:array<bigint>>>>>"
-)
+#: Blocks of the schedule that are held in memory at once.
+BLOCKS_AT_ONCE = 1 << 20
 
 
-def slot_order(shares: dict[int, int]) -> list[int]:
-    """The stream that each slot of one period belongs to, by earliest deadline among released blocks."""
-    period = sum(shares.values())
-    waiting = [(0, stream, 0) for stream in shares]  # release, stream, block
+def dealt_blocks(rows: list[int], weights: list[float], block_rows: int) -> Iterator[tuple[int, int, int]]:
+    """(stream, block, position) in dealt order: where the first row of each block of each stream goes.
+
+    Weights are positive. The last block of a stream may be short.
+    """
+    by_end = sorted((n / weights[s], s) for s, n in enumerate(rows) if n)
+    flowing = list(accumulate(weights[s] for _, s in reversed(by_end)))[::-1]
+    phases, at, time = [], 0.0, 0.0  # a phase ends when a stream runs out
+    for (end, _), together in zip(by_end, flowing, strict=True):
+        phases.append((at, time, together))
+        at, time = at + (end - time) * together, end
+    waiting = [(0.0, s) for _, s in by_end]
     heapq.heapify(waiting)
-    ready: list[tuple[int, int, int]] = []
-    out = []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, stream, block = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(block + 1) * period // shares[stream]), stream, block))
-        _, stream, block = heapq.heappop(ready)
-        out.append(stream)
-        if block + 1 < shares[stream]:
-            heapq.heappush(waiting, ((block + 1) * period // shares[stream], stream, block + 1))
-    return out
-
-
-def mixing_plan(rows: dict[int, int], shares: dict[int, int], block_rows: int) -> list[dict]:
-    """For each stream, the phases of the schedule: a phase ends when a stream runs out, and the others share its slots."""
-    left = {s: n for s, n in rows.items() if n}
-    done = dict.fromkeys(left, 0)
-    plan = {s: {"stream": s, "starts": [], "phases": []} for s in left}
-    position = 0
-    while left:
-        order = slot_order({s: shares[s] for s in left})
-        periods = min(n // (block_rows * shares[s]) for s, n in left.items())
-        for count in [periods, 1] if periods else [1]:
-            offsets: dict[int, list[int]] = {s: [] for s in left}
-            used, at = dict.fromkeys(left, 0), 0
-            for s in order:
-                size = min(block_rows, left[s] - used[s])
-                offsets[s].append(at)
-                at += size
-                used[s] += size
-            for s, n in used.items():
-                if n:
-                    plan[s]["starts"].append(done[s])
-                    plan[s]["phases"].append(
-                        {"base": position, "period_rows": at, "share": shares[s], "offsets": offsets[s]}
-                    )
-                    done[s] += n * count
-                    left[s] -= n * count
-            position += at * count
-        left = {s: n for s, n in left.items() if n}
-    return list(plan.values())
-
-
-def target_shares(weights: dict[int, float], slots: int = 1000) -> dict[int, int]:
-    """Whole shares of about `slots` slots in proportion to the weights, at least one each."""
-    total = sum(weights.values())
-    return {s: max(1, round(slots * w / total)) for s, w in weights.items()}
+    ready: list[tuple[float, int]] = []
+    done, position, phase = [0] * len(rows), 0, 0
+    while waiting or ready:
+        while phase + 1 < len(phases) and phases[phase + 1][0] <= position:
+            phase += 1
+        since, time, together = phases[phase]
+        now = (time + (position - since) / together) * (1 + 1e-12)  # rounding must not hold a block back
+        while waiting and (waiting[0][0] <= now or not ready):
+            s = heapq.heappop(waiting)[1]
+            heapq.heappush(ready, (min(done[s] + block_rows, rows[s]) / weights[s], s))
+        s = heapq.heappop(ready)[1]
+        yield s, done[s] // block_rows, position
+        size = min(block_rows, rows[s] - done[s])
+        done[s] += size
+        position += size
+        if done[s] < rows[s]:
+            heapq.heappush(waiting, (done[s] / weights[s], s))
+
+
+def _schedule(spark: SparkSession, rows: list[int], weights: list[float], block_rows: int) -> DataFrame:
+    """The blocks of `dealt_blocks` as a table (stream, block, start)."""
+    blocks, parts = dealt_blocks(rows, weights, block_rows), []
+    while True:
+        columns = list(zip(*islice(blocks, BLOCKS_AT_ONCE), strict=True)) or [(), (), ()]
+        part = pa.table([pa.array(c, pa.int64()) for c in columns], ["stream", "block", "start"])
+        if parts and not part.num_rows:
+            return reduce(DataFrame.union, parts)
+        parts.append(stored(spark.createDataFrame(part), "mixing-schedule"))
 
 
 def with_mix_position(
@@ -86,7 +76,7 @@ def with_mix_position(
     `weights` gives target weights by source. By default the largest sources weigh the square root of their rows, which
     lifts small sources without starving large ones. All sources beyond the first NAMED_SOURCES, or without a weight,
     and null sources form one stream, whose weight follows the same rule (or is the mean of the given ones). Within a
-    source, rows come in the order of a hash.
+    source, rows come in the order of a hash. A weight of zero puts a source behind the others.
     """
     by_source = docs.groupBy("source").count()
     total = docs.count()
@@ -94,43 +84,42 @@ def with_mix_position(
     if weights is not None:
         named = named.filter(F.col("source").isin(list(weights)))
     named = named.limit(NAMED_SOURCES).collect()
-    rows = {i: r["count"] for i, r in enumerate(named, 1)} | {0: total - sum(r["count"] for r in named)}
-    wanted = {i: weights[r["source"]] if weights else r["count"] ** 0.5 for i, r in enumerate(named, 1)}
-    wanted[0] = sum(wanted.values()) / len(wanted) if weights and wanted else max(1, rows[0]) ** 0.5
-    plan = mixing_plan(rows, target_shares({s: w for s, w in wanted.items() if rows[s]}), block_rows)
+    rows = [total - sum(r["count"] for r in named), *[r["count"] for r in named]]
+    wanted = [weights[r["source"]] if weights else r["count"] ** 0.5 for r in named]
+    wanted = [sum(wanted) / len(wanted) if weights and wanted else max(1, rows[0]) ** 0.5, *wanted]
+    least = 1e-9 * max(wanted) or 1.0
+    schedule = _schedule(docs.sparkSession, rows, [max(least, w) for w in wanted], block_rows)
 
-    stream_c, bucket_c, before_c, order_c = (free_name(docs, x) for x in ("stream", "bucket", "before", "order"))
+    stream_c, bucket_c, at_c, plan_c, order_c = (free_name(docs, x) for x in ("stream", "bucket", "at", "plan", "order"))
     names = F.array(*[F.lit(r["source"]) for r in named]).cast("array<string>")
-    stream: Column = F.coalesce(F.array_position(names, F.col("source")).cast("int"), F.lit(0))
-    hashed = F.xxhash64("doc_id", "text")
-    buckets = int(total**0.5) + 1
-    keyed = docs.withColumns({stream_c: stream, order_c: hashed}).withColumn(bucket_c, F.pmod(order_c, F.lit(buckets)))
-    earlier = Window.partitionBy(stream_c).orderBy(bucket_c).rowsBetween(Window.unboundedPreceding, -1)
-    counts = keyed.groupBy(stream_c, bucket_c).agg(F.count("*").alias(before_c))
-    counts = counts.withColumn(before_c, F.coalesce(F.sum(before_c).over(earlier), F.lit(0)))
+    stream: Column = F.coalesce(F.array_position(names, F.col("source")), F.lit(0).cast("long"))
+    keyed = docs.withColumns({stream_c: stream, order_c: F.xxhash64("doc_id", "text")})
+    keyed = keyed.withColumn(bucket_c, F.pmod(order_c, F.lit(int(total**0.5) + 1)))
     inside = F.row_number().over(Window.partitionBy(stream_c, bucket_c).orderBy(order_c)) - 1
 
-    steps = docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(plan)), PLAN_SCHEMA)))
-    steps = steps.select(F.col("stream").alias(stream_c), F.struct("starts", "phases").alias("plan_"))
-    at, phase, plan_c = free_name(docs, "at"), free_name(docs, "phase"), free_name(docs, "plan")
-    steps = steps.withColumnRenamed("plan_", plan_c)
-    numbered = keyed.withColumn(at, inside).join(counts, [stream_c, bucket_c]).withColumn(at, F.col(at) + F.col(before_c))
-    placed = numbered.join(F.broadcast(steps), stream_c).withColumn(
-        phase, F.size(F.filter(F.col(plan_c)["starts"], lambda s: s <= F.col(at))) - 1
-    )
-    placed = placed.withColumn(at, F.col(at) - F.get(F.col(plan_c)["starts"], F.col(phase)))
-    placed = placed.withColumn(phase, F.get(F.col(plan_c)["phases"], F.col(phase)))
-    block = F.floor(F.col(at) / block_rows)
-    share = F.col(phase)["share"]
-    where = (
-        F.col(phase)["base"]
-        + F.floor(block / share) * F.col(phase)["period_rows"]
-        + F.get(F.col(phase)["offsets"], F.pmod(block, share).cast("int"))
-        + F.pmod(F.col(at), F.lit(block_rows))
+    counts = keyed.groupBy(F.col(stream_c).alias("stream"), F.col(bucket_c).alias("bucket")).count()
+    plans = _bucket_plans(counts, schedule, block_rows).select(
+        F.col("stream").alias(stream_c), F.col("bucket").alias(bucket_c), F.struct("before", "starts").alias(plan_c)
     )
+    placed = keyed.withColumn(at_c, inside).join(plans, [stream_c, bucket_c])
+    before = F.col(plan_c)["before"]
+    placed = placed.withColumn(at_c, F.col(at_c) + before)
+    block = F.floor(F.col(at_c) / block_rows) - F.floor(before / block_rows)
+    where = F.get(F.col(plan_c)["starts"], block.cast("int"))["start"] + F.pmod(F.col(at_c), F.lit(block_rows))
     return placed.select(*[F.col(f"`{c}`") for c in docs.columns], where.cast("long").alias(position))
 
 
+def _bucket_plans(counts: DataFrame, schedule: DataFrame, block_rows: int) -> DataFrame:
+    """(stream, bucket, before, starts) from (stream, bucket, count): the rows of the stream in earlier buckets, and where
+    the blocks that the bucket has rows of start."""
+    earlier = Window.partitionBy("stream").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumn("before", F.coalesce(F.sum("count").over(earlier), F.lit(0)))
+    first, last = F.floor(F.col("before") / block_rows), F.floor((F.col("before") + F.col("count") - 1) / block_rows)
+    blocks = counts.select("stream", "bucket", "before", F.explode(F.sequence(first, last)).alias("block"))
+    starts = F.sort_array(F.collect_list(F.struct("block", "start"))).alias("starts")
+    return blocks.join(schedule, ["stream", "block"]).groupBy("stream", "bucket", "before").agg(starts)
+
+
 def mixed(docs: DataFrame, weights: dict[str, float] | None = None, block_rows: int = 16) -> DataFrame:
     """`docs` in mixed order with `mix_position`; written out, each file holds one stretch of the order."""
     position = free_name(docs, "mix_position")

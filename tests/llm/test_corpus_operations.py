@@ -141,14 +141,22 @@ def test_toxic_texts_are_found_and_located(spark):
     assert toxicity.fit_toxicity([]).score("x") == 0
 
 
-def test_slots_keep_every_stream_within_a_block():
+def test_blocks_keep_every_stream_within_a_block_of_its_exact_weight():
     rng = random.Random(3)
     for _ in range(20):
-        shares = {s: rng.randint(1, 60) for s in range(rng.randint(1, 9))}
-        order, period, used = mixing.slot_order(shares), sum(shares.values()), Counter()
-        for slot, stream in enumerate(order, 1):
+        shares = [rng.randint(1, 60) for _ in range(rng.randint(1, 9))]
+        used = Counter()
+        for slot, (stream, _, _) in enumerate(mixing.dealt_blocks(shares, shares, 1), 1):
             used[stream] += 1
-            assert all(abs(used[s] - slot * q / period) < 1 for s, q in shares.items())
+            assert all(abs(used[s] - slot * q / sum(shares)) < 1 for s, q in enumerate(shares))
+    rows = [400_000, *[40_000] * 19]
+    weights = [n**0.5 for n in rows]
+    used = Counter()
+    for stream, _, position in mixing.dealt_blocks(rows, weights, 16):
+        if position > 700_000:  # the small sources run out later
+            break
+        assert abs(used[stream] - position * weights[stream] / sum(weights)) < 16
+        used[stream] += 16
 
 
 def test_mixing_numbers_every_row_once(docs):
