@@ -14,13 +14,11 @@ from functools import reduce
 from itertools import accumulate, islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from prognos.llm.storage import free_name, stored
 
-#: Sources with a share of their own; all others together form one more stream.
-NAMED_SOURCES = 64
 #: Blocks of the schedule that are held in memory at once.
 BLOCKS_AT_ONCE = 1 << 20
 
@@ -68,32 +66,40 @@ def _schedule(spark: SparkSession, rows: list[int], weights: list[float], block_
         parts.append(stored(spark.createDataFrame(part), "mixing-schedule"))
 
 
+def target_weights(sources: list[Row], given: dict[str, float]) -> list[float]:
+    """A positive weight for each of `sources` (source, count); see with_mix_position()."""
+    known = [given[r["source"]] for r in sources if r["source"] in given]
+    unit = 1.0
+    if known:
+        others = sum(r["count"] ** 0.5 for r in sources if r["source"] not in given)
+        unit = sum(known) / len(known) / max(1.0, others)
+    weights = [given.get(r["source"], unit * r["count"] ** 0.5) for r in sources]
+    least = 1e-9 * max(weights, default=0.0) or 1.0
+    return [max(least, w) for w in weights]
+
+
 def with_mix_position(
     docs: DataFrame, position: str, weights: dict[str, float] | None = None, block_rows: int = 16
 ) -> DataFrame:
     """`docs` with a column `position`: 0, 1, 2 ... in mixed order. All rows stay, repeated ones too.
 
-    `weights` gives target weights by source. By default the largest sources weigh the square root of their rows, which
-    lifts small sources without starving large ones. All sources beyond the first NAMED_SOURCES, or without a weight,
-    and null sources form one stream, whose weight follows the same rule (or is the mean of the given ones). Within a
-    source, rows come in the order of a hash. A weight of zero puts a source behind the others.
+    `weights` gives target weights by source; sources that it leaves out together weigh the mean of the given ones. By
+    default a source weighs the square root of its rows, which lifts small sources without starving large ones. Rows
+    with a null source are one more source. Within a source, rows come in the order of a hash. A weight of zero puts a
+    source behind the others.
     """
-    by_source = docs.groupBy("source").count()
-    total = docs.count()
-    named = by_source.filter("source is not null").orderBy(F.desc("count"), "source")
-    if weights is not None:
-        named = named.filter(F.col("source").isin(list(weights)))
-    named = named.limit(NAMED_SOURCES).collect()
-    rows = [total - sum(r["count"] for r in named), *[r["count"] for r in named]]
-    wanted = [weights[r["source"]] if weights else r["count"] ** 0.5 for r in named]
-    wanted = [sum(wanted) / len(wanted) if weights and wanted else max(1, rows[0]) ** 0.5, *wanted]
-    least = 1e-9 * max(wanted) or 1.0
-    schedule = _schedule(docs.sparkSession, rows, [max(least, w) for w in wanted], block_rows)
+    sources = docs.groupBy("source").count().orderBy(F.desc("count"), "source").collect()
+    rows = [r["count"] for r in sources]
+    total = sum(rows)
+    schedule = _schedule(docs.sparkSession, rows, target_weights(sources, weights or {}), block_rows)
 
     stream_c, bucket_c, at_c, plan_c, order_c = (free_name(docs, x) for x in ("stream", "bucket", "at", "plan", "order"))
-    names = F.array(*[F.lit(r["source"]) for r in named]).cast("array<string>")
-    stream: Column = F.coalesce(F.array_position(names, F.col("source")), F.lit(0).cast("long"))
-    keyed = docs.withColumns({stream_c: stream, order_c: F.xxhash64("doc_id", "text")})
+    name_c = free_name(docs, "name")
+    numbers = docs.sparkSession.createDataFrame(
+        [(r["source"], i) for i, r in enumerate(sources)], f"`{name_c}` string, `{stream_c}` long"
+    )
+    keyed = docs.join(F.broadcast(numbers), F.col("source").eqNullSafe(F.col(name_c)))
+    keyed = keyed.withColumn(order_c, F.xxhash64("doc_id", "text"))
     keyed = keyed.withColumn(bucket_c, F.pmod(order_c, F.lit(int(total**0.5) + 1)))
     inside = F.row_number().over(Window.partitionBy(stream_c, bucket_c).orderBy(order_c)) - 1
 

@@ -169,6 +169,15 @@ def test_mixing_numbers_every_row_once(docs):
     assert mixing.mixed(docs.limit(0)).count() == 0
 
 
+def test_every_source_keeps_its_own_weight(spark):
+    rows = [(i, f"t{i}", f"s{i % 100}") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    weights = {f"s{i}": 1.0 if i < 90 else 5.0 for i in range(100)}
+    first = mixing.with_mix_position(docs, "at", weights, 1).filter("at < 280").groupBy("source").count().collect()
+    assert len(first) == 100
+    assert all(abs(r["count"] - 2 * weights[r.source]) < 1 for r in first)
+
+
 def test_packing_takes_the_tightest_sequence_without_conflict():
     places = packing.best_fit([6, 5, 4, 4, 1], list("abcdb"), [1, 2, 3, 3, 4], 10, 1)
     assert places == [(0, 0), (1, 0), (0, 6), (1, 5), (2, 0)]
