@@ -30,8 +30,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place the documents in training sequences."""
-    return packing.packed_sequences(docs)
+    """Place the documents in training sequences, in mixed order.
+
+    Spark reads stored files back by size, so the order is restored first; it depends on the documents alone.
+    """
+    return packing.packed_sequences(mix_sources(spark, docs, folder))
 
 
 STAGES = [

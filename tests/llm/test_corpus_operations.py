@@ -280,6 +280,21 @@ def test_backoff_scores_match_plain_counts(spark, docs):
         assert Counter((r.doc_id, r.n_words, r.score if r.score is None else round(r.score, 9)) for r in found) == expected
 
 
+def test_packing_follows_the_mixed_order_of_stored_files(spark, tmp_path):
+    """The files differ in size, so they are read back in another order than they were written in."""
+    rows = [(i, f"t{i} " * (1 + i % 7), f"s{i % 3 if i % 2 else 0}") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    place = {r.doc_id: r.at for r in mixing.with_mix_position(docs, "at").collect()}
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    for i, part in enumerate((mixed.filter("doc_id % 5 = 0"), mixed.filter("doc_id % 5 > 0"))):
+        part.coalesce(1).write.parquet(f"{tmp_path}/mixed/part={i}")
+    stored = spark.read.parquet(f"{tmp_path}/mixed").drop("part")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(corpus_pipeline.packing, "packed_sequences", lambda docs: docs)
+        found = [place[r.doc_id] for r in corpus_pipeline.pack(spark, stored, "").collect()]
+    assert found == list(range(3000))
+
+
 def test_pipeline_stages_keep_columns_and_accept_empty_tables(spark, docs, labels, tmp_path):
     folder = str(tmp_path)
     labels.write.parquet(f"{folder}/labels.parquet")
