@@ -42,8 +42,8 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The place of every document in training sequences of fixed length."""
-    return packing.packed_sequences(_table(spark, folder, "documents"))
+    """The place of every document in training sequences of fixed length, near duplicates apart."""
+    return packing.packed_sequences(_table(spark, folder, "documents"), near_copies=True)
 
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:

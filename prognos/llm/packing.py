@@ -15,6 +15,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from prognos.llm.mixing import in_order
+from prognos.llm.simhash import fingerprints, with_first_member
+from prognos.llm.storage import stored
+
 #: Texts that are packed together. Sequences are shared only among as many neighbouring rows.
 TEXTS_AT_ONCE = 4096
 
@@ -82,17 +86,30 @@ def _packed(batches: Iterator[pa.RecordBatch], capacity: int, most_per_source: i
             next_id += used + len(full)
 
 
-def packed_sequences(docs: DataFrame, capacity: int = 32_768, most_per_source: int = 4) -> DataFrame:
+def packed_sequences(
+    docs: DataFrame, capacity: int = 32_768, most_per_source: int = 4, near_copies: bool = False
+) -> DataFrame:
     """(sequence_id, offset, doc_id, start, size): which characters of each text go where.
 
     Every text is followed by one end mark, so its size is its length plus one, and an empty or null text takes one
     place. Texts over `capacity` fill whole sequences with their first pieces; the last piece is packed like any other
     text. A sequence never holds two equal texts (empty ones aside), nor over `most_per_source` of one source; null
-    sources are free. Neighbouring rows of a partition are packed together, so nothing is shuffled, and an input in
-    mixed order stays mixed.
+    sources are free. Neighbouring rows of a partition are packed together, and an input in mixed order stays mixed.
+
+    With `near_copies`, a sequence doesn't hold two near duplicates either. That takes fingerprints of all texts; without
+    it, nothing is shuffled.
     """
     length = F.length(F.coalesce("text", F.lit(""))).cast("long")
-    cluster = F.when(length > 0, F.xxhash64("text"))
-    slim = docs.select("doc_id", (length + 1).alias("size"), "source", cluster.alias("cluster"))
+    slim = docs.select("doc_id", (length + 1).alias("size"), "source", "text")
+    slim = _with_near_copies(slim) if near_copies else slim.withColumn("cluster", F.xxhash64("text")).drop("text")
+    slim = slim.withColumn("cluster", F.when(F.col("size") > 1, F.col("cluster")))
     schema = f"sequence_id bigint, offset bigint, doc_id {dict(docs.dtypes)['doc_id']}, start bigint, size bigint"
     return slim.mapInArrow(lambda batches: _packed(batches, capacity, most_per_source), schema)
+
+
+def _with_near_copies(slim: DataFrame) -> DataFrame:
+    """`slim` in its order, with its texts replaced by `cluster`: the first row of each one's group of near duplicates."""
+    keys = ("doc_id", "size", "source", "row")
+    prints = stored(fingerprints(slim.withColumn("row", F.monotonically_increasing_id()), keys=keys), "fingerprints")
+    grouped = with_first_member(prints, ("row",), distance=3)
+    return in_order(grouped.select(*keys, F.col("first.row").alias("cluster")), "row").drop("row")

@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from prognos.llm import chat, language, lm, mixing, neighbours, packing, quality, simhash, tokens, toxicity
+from prognos.llm import chat, jobs, language, lm, mixing, neighbours, packing, quality, simhash, tokens, toxicity
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, words string, stats int"
 
@@ -183,8 +183,19 @@ def test_packing_takes_the_tightest_sequence_without_conflict():
     assert places == [(0, 0), (1, 0), (0, 6), (1, 5), (2, 0)]
 
 
-def test_packing_places_every_character_once(docs):
-    rows = packing.packed_sequences(docs, capacity=1000, most_per_source=2).collect()
+def test_near_copies_are_packed_apart(spark, docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    group = {r.doc_id: r.component_id for r in simhash.near_duplicate_report(docs.filter("length(text) > 0")).collect()}
+    assert group[0] == group[100] == group[101]
+    held = {}
+    for r in jobs.packed_documents(spark, str(tmp_path)).filter("doc_id in (0, 100, 101)").collect():
+        held.setdefault(r.sequence_id, []).append(r.doc_id)
+    assert sorted(held.values()) == [[0], [100], [101]]
+
+
+@pytest.mark.parametrize("near_copies", [False, True])
+def test_packing_places_every_character_once(docs, near_copies):
+    rows = packing.packed_sequences(docs, capacity=1000, most_per_source=2, near_copies=near_copies).collect()
     wanted = Counter()
     for r in docs.collect():
         wanted[r.doc_id] += len(r.text or "") + 1
