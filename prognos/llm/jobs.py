@@ -7,8 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prognos.llm import language, lm, mixing, neighbours, packing, quality, simhash, tokens
+from prognos.llm import filter_audit, language, lm, mixing, neighbours, packing, quality, resampling, simhash
+from prognos.llm import token_counts, tokens
 from prognos.llm import toxicity as toxic
+from prognos.llm.storage import shared_folder
+from prognos.sources.fs import source_tag
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,3 +67,20 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def text_fluency(spark: SparkSession, folder: str) -> DataFrame:
     """How usual the wording of every document is in the whole corpus."""
     return lm.backoff_scores(_table(spark, folder, "documents"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn for their likeness to the benchmark texts; all are listed with their score."""
+    return resampling.resampled(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def counted_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of tokens of every document; each folder of tables has a cache of counts in the shared folder."""
+    cache = f"{shared_folder(spark)}/token-cache/{source_tag(folder)}"
+    tokenizer = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    return token_counts.token_counts(_table(spark, folder, "documents"), tokenizer, cache)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each source, in all orders in which they could be applied."""
+    return filter_audit.filter_interactions(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
