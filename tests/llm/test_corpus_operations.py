@@ -227,18 +227,46 @@ def test_token_files_match_the_tokenizer(docs):
     assert ids == sorted(ids)
 
 
-def test_languages_are_told_apart():
-    """Made-up languages: each uses letters of its own half of the time."""
-    rng = random.Random(4)
-    letters = {"aa": "abcdefgh", "bb": "efghijkl", "cc": "ijklmnab"}
+def test_languages_match_exact_sets_of_4_grams(spark):
+    """Made-up languages of very different size: each uses letters of its own half of the time."""
+    rng, letters = random.Random(2), {"aa": "aeiou", "bb": "bcdfg", "cc": "éøßñü", "dd": "日本語漢字"}
 
     def text(lang: str) -> str:
-        return " ".join("".join(rng.choices(letters[lang], k=5)) for _ in range(60))
-
-    filters = language.fit_filters([(text(x), x) for x in letters for _ in range(40)])
-    assert all(filters.predict(text(x))[0] == x for x in letters for _ in range(20))
-    assert [filters.predict(t) for t in (None, "", "12 !")] == [("und", 0.0)] * 3
-    assert filters.predict("a")[0] in letters and language.fit_filters([]).predict("abc") == ("und", 0.0)
+        return " ".join("".join(rng.choices(letters[lang] + "lmnrst", k=6)) for _ in range(60))
+
+    rows = [(i, text(lang), lang) for i, lang in enumerate(["aa"] * 150 + ["bb"] * 30 + ["cc"] * 12 + ["dd"] * 12)]
+    odd = [(900, None, "aa"), (901, "", "bb"), (902, "²½ 12!", "cc"), (903, text("cc"), None), (904, rows[0][1], "aa"), (None, text("bb"), "bb")]
+    docs = spark.createDataFrame(rows + odd, "doc_id long, text string, lang string").repartition(3)
+    found = language.language_report(docs, held_out=F.coalesce(F.col("doc_id") % 3 == 1, F.lit(False))).collect()
+
+    def grams(of: str) -> list[bytes]:
+        raw = f"  {of.lower()}  ".encode()
+        return [raw[i : i + 4] for i in range(len(raw) - 3)]
+
+    counts = {lang: Counter() for lang in letters}
+    for own, lang in {(t, lang) for i, t, lang in rows + odd if t and lang and (i is None or i % 3 != 1)}:
+        counts[lang].update(grams(own))
+    shares = {lang: {g: n / c.total() for g, n in c.items()} for lang, c in counts.items()}
+    most = {g: max(own.get(g, 0) for own in shares.values()) for own in shares.values() for g in own}
+    held = {lang: {g for g, share in own.items() if 3 * share >= most[g]} for lang, own in shares.items()}
+    texts = Counter((i, t) for i, t, _ in rows + odd)
+    exact = {(i, t): "und" if not t or t == "²½ 12!" else max(held, key=lambda x: sum(g in held[x] for g in grams(t))) for i, t in texts}
+    assert Counter((r.doc_id, r.lang_pred) for r in found) == Counter((i, exact[i, t]) for i, t in texts.elements())
+    right = [r.lang_pred == rows[r.doc_id][2] for r in found if r.held_out and r.doc_id < 900]
+    assert all(right) and len(right) == 68 and all(0 <= r.score <= 1 for r in found)
+
+
+def test_language_sample_is_bounded_and_keeps_rare_languages(spark):
+    rows = [("common", f"text {i} " * 20) for i in range(2000)] + [("rare", "seldom used"), ("rare", "seldom used")]
+    sample = language.sampled_texts(spark.createDataFrame(rows, "lang string, text string"), characters=20_000)
+    sizes = {r.lang: (r.n, r.size) for r in sample.groupBy("lang").agg(F.count("*").alias("n"), F.sum(F.length("text")).alias("size")).collect()}
+    assert sizes["rare"] == (1, 11) and 14_000 < sizes["common"][1] < 26_000
+
+
+def test_language_without_anything_to_learn_from(spark):
+    docs = spark.createDataFrame([(1, "words", None), (2, None, "en")], "doc_id long, text string, lang string")
+    assert {tuple(r) for r in language.language_report(docs, F.lit(False)).collect()} == {(1, False, "und", 0.0), (2, False, "und", 0.0)}
+    assert language.language_report(docs.limit(0), F.lit(False)).collect() == []
 
 
 def test_conversations_read_back(spark):
