@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import functools
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +21,15 @@ from prognos.plans import accuracy as A_
 from prognos.plans import breakdowns as B
 from prognos.plans import digest as D
 from prognos.plans import digest_history as H
+from prognos.plans import drivers as DR
+from prognos.plans import error_history as EH
 from prognos.plans import feeds as FD
 from prognos.plans import forecasts as F_
+from prognos.plans import hot_spots as HS
+from prognos.plans import name_suggestions as N
+from prognos.plans import openings as O
 from prognos.plans import quality as Q
+from prognos.plans import reconciliation as RC
 from prognos.plans import reports as R
 from prognos.plans import restatement as RS
 from prognos.plans import sales as S_
@@ -239,7 +246,11 @@ def month_error_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def feed_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     t = load_tables(spark, source_dir)
-    return B.feed_reconciliation(t["predictions"], {name: (t[table], by) for name, table, by in B.BREAKDOWNS})
+    return B.feed_reconciliation(t["predictions"], _breakdowns(t))
+
+
+def _breakdowns(tables: Tables) -> dict[str, tuple[DataFrame, str]]:
+    return {name: (tables[table], by) for name, table, by in B.BREAKDOWNS}
 
 
 def product_mix_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -273,6 +284,16 @@ def unmatched_site_names(spark: SparkSession, source_dir: str) -> DataFrame:
     return ST.unmatched_site_names({name: t[name] for name in FACT_TABLES}, t["restaurants"])
 
 
+def opening_hours_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    return O.opening_hours_timeline(load_tables(spark, source_dir)["opening_hours"])
+
+
+def sales_outages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Outages up to the day before the run."""
+    t, s = load_tables(spark, source_dir), run_settings(spark)
+    return O.sales_outages(t["sales_data"], t["opening_hours"], t["restaurants"], s.today - dt.timedelta(days=1))
+
+
 def opening_hours_changes_all_sites(spark: SparkSession, source_dir: str) -> DataFrame:
     t = load_tables(spark, source_dir)
     return ST.opening_hours_changes_all_sites(t["opening_hours"], t["opening_hours_baseline"], t["restaurants"])
@@ -492,6 +513,95 @@ def forecast_archive(spark: SparkSession, source_dir: str) -> DataFrame:
     return parts.where("part = 'kept'").drop("part")
 
 
+# Forecasts and errors that a run stores together with a test of them.
+
+class Unreconciled(RuntimeError):
+    """Reconciled feeds of a site and day still have different totals."""
+
+
+def reconciled_forecasts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the forecasts of all feeds, adjusted to one total per site and day; fails if some total still differs."""
+    t = load_tables(spark, source_dir)
+    run = new_run(f"{output_root(spark, source_dir)}/reconciled_forecasts", "runs")
+    RC.reconciled_forecasts(t["predictions"], _breakdowns(t)).write.parquet(run)
+    stored = spark.read.parquet(run)
+    wrong = RC.unequal_totals(stored).first()
+    if wrong:
+        raise Unreconciled(f"{wrong.restaurant}, {wrong.date}: totals from {wrong.least} to {wrong.most}")
+    return stored
+
+
+def error_level_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = load_tables(spark, source_dir)
+    return EH.error_level_shifts(t["sales_data"], t["predictions"])
+
+
+def forecast_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store a range for every forecast from a week before the run day on, and beside it how often the ranges held."""
+    t, s = load_tables(spark, source_dir), run_settings(spark)
+    run = new_run(f"{output_root(spark, source_dir)}/forecast_ranges", "runs")
+    EH.sales_ratios(t["sales_data"], t["predictions"]).write.parquet(f"{run}/ratios")
+    ranges = EH.forecast_ranges(spark.read.parquet(f"{run}/ratios"), s.today - dt.timedelta(days=8))
+    ranges.write.parquet(f"{run}/ranges")
+    stored = spark.read.parquet(f"{run}/ranges")
+    EH.range_coverage(stored).write.parquet(f"{run}/coverage")
+    return stored
+
+
+def error_quantiles_any_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Error quantiles of the periods that end the day before the run, from stored summaries of each day.
+
+    First the summaries are brought up to date: days that are new, or that got rows since, are summarised in a run of their
+    own; the others stay as they are and their facts are not read again.
+    """
+    t, last_day = load_tables(spark, source_dir), run_settings(spark).today - dt.timedelta(days=1)
+    table, newest = f"{output_root(spark, source_dir)}/error_summaries", {}
+    for run in finished_runs(spark, table, "days"):
+        for day in days_of(spark, run):
+            newest.setdefault(day, run)
+
+    def stored() -> DataFrame:
+        by_run = {run: [day for day, own in newest.items() if own == run] for run in set(newest.values())}
+        parts = [read_run(spark, run, EH.SUMMARY_SCHEMA, days) for run, days in by_run.items()]
+        return functools.reduce(DataFrame.unionByName, parts, spark.createDataFrame([], EH.SUMMARY_SCHEMA))
+
+    facts = EH.facts_per_day(t["sales_data"], t["predictions"]).where(F.col("run_date") <= P.date_lit(last_day))
+    todo = facts.join(stored().select("run_date", "facts"), ["run_date", "facts"], "left_anti").collect()
+    if todo:
+        days = [row.run_date for row in todo]
+        own = {"sales_data": "gastronomic_day", "predictions": "date"}
+        sales, forecasts = (t[name].where(F.col(day).isin(days)) for name, day in own.items())
+        summaries = EH.error_summaries(sales, forecasts, t["restaurants"], spark.createDataFrame(todo, "run_date date, facts bigint"))
+        newest |= dict.fromkeys(days, write_run(summaries.repartition("run_date"), table, "days"))
+    return EH.quantiles_of_periods(stored(), last_day)
+
+
+def _store_in(spark: SparkSession, run: str) -> Callable[[DataFrame, str], DataFrame]:
+    """Writes tables of one run under their names and reads them back."""
+    def store(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{run}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{run}/{name}")
+    return store
+
+
+def error_hot_spots(spark: SparkSession, source_dir: str) -> DataFrame:
+    t, sold = load_tables(spark, source_dir), load_table(spark, source_dir, "product_sales", PRODUCT_SALES)
+    store = _store_in(spark, new_run(f"{output_root(spark, source_dir)}/error_hot_spots", "runs"))
+    return HS.error_hot_spots(store(HS.error_cells(t["product_mix_predictions"], sold, t["restaurants"]), "cells"), store)
+
+
+def site_name_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Suggestions for the names in every table that has any."""
+    t, sold = load_tables(spark, source_dir), load_table(spark, source_dir, "product_sales", PRODUCT_SALES)
+    store = _store_in(spark, new_run(f"{output_root(spark, source_dir)}/site_name_suggestions", "runs"))
+    named = [t[name] for name in (*FACT_TABLES, "monitored_restaurants")] + [sold]
+    return N.site_name_suggestions(store(N.unknown_names(named, t["restaurants"]), "unknown"), t["restaurants"], store)
+
+
+def sales_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return DR.sales_drivers(load_tables(spark, source_dir)["sales_data"])
+
+
 # Streams, driven until the data available at start is processed.
 
 def _stream_root(spark: SparkSession, source_dir: str, name: str) -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import functools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prognos.functions import metrics as M
@@ -18,20 +18,28 @@ BREAKDOWNS = (
 )
 
 
+def current_amounts(daily: DataFrame, breakdowns: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """(feed, restaurant, date, category, total_gross): the current version of every amount of the four feeds.
+
+    The daily forecast has the one category 'all'. All feeds go through one latest-version pass.
+    """
+    def versions(feed: str, rows: DataFrame, category: Column) -> DataFrame:
+        return rows.where(F.col("restaurant").isNotNull()).select(
+            F.lit(feed).alias("feed"), "restaurant", "date", category.cast("string").alias("category"), "id", "total_gross",
+            "created_at")
+
+    feeds = [versions("daily", daily, F.lit("all"))] + [versions(n, rows, F.col(c)) for n, (rows, c) in breakdowns.items()]
+    return latest_single(functools.reduce(DataFrame.unionByName, feeds), ("feed", "restaurant", "date", "category"),
+                         value_cols=("total_gross",), ties_col=None)
+
+
 def feed_reconciliation(daily: DataFrame, breakdowns: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """The daily forecast of each site and day beside the totals of its breakdowns, and their gaps in percent.
 
     A total adds up the current version of every category and is NULL if one
-    of these amounts is missing. All feeds go through one latest-version pass.
+    of these amounts is missing.
     """
-    def versions(feed: str, rows: DataFrame, category: str | None) -> DataFrame:
-        part = F.col(category).cast("string") if category else F.lit(None).cast("string")
-        return rows.where(F.col("restaurant").isNotNull()).select(
-            F.lit(feed).alias("feed"), "restaurant", "date", part.alias("category"), "id", "total_gross", "created_at")
-
-    feeds = [versions("daily", daily, None)] + [versions(n, rows, c) for n, (rows, c) in breakdowns.items()]
-    current = latest_single(functools.reduce(DataFrame.unionByName, feeds), ("feed", "restaurant", "date", "category"),
-                            value_cols=("total_gross",), ties_col=None)
+    current = current_amounts(daily, breakdowns)
 
     def total(feed: str):
         own = F.col("feed") == feed
@@ -61,11 +69,15 @@ def _beside_sales(forecasts: DataFrame, product_sales: DataFrame, category: str,
             .drop("has_rows"))
 
 
+def product_days(forecasts: DataFrame, product_sales: DataFrame) -> DataFrame:
+    """The current forecast (``quantity``) and ``sold`` pieces of every site, day and product group where both are known."""
+    latest = latest_single(forecasts, ("restaurant", "date", "product_group"), value_cols=("quantity",), ties_col=None)
+    return _beside_sales(latest, product_sales, "product_group", "quantity").where("quantity is not null and sold is not null")
+
+
 def product_mix_accuracy(forecasts: DataFrame, product_sales: DataFrame) -> DataFrame:
     """Per site and product group: forecast against sold quantities, mean absolute error and bias in percent."""
-    latest = latest_single(forecasts, ("restaurant", "date", "product_group"), value_cols=("quantity",), ties_col=None)
-    days = _beside_sales(latest, product_sales, "product_group", "quantity").where("quantity is not null and sold is not null")
-    out = days.groupBy("restaurant", "product_group").agg(
+    out = product_days(forecasts, product_sales).groupBy("restaurant", "product_group").agg(
         F.count(F.lit(1)).alias("days"), F.sum("quantity").alias("forecast_quantity"),
         F.sum("sold").cast("bigint").alias("sold_quantity"),
         F.avg(M.abs_pct_error("sold", "quantity").cast("double")).alias("mean_abs_pct_error"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from prognos.operators.versions import latest_single
+
 
 def daily_sales(sales: DataFrame, net: str = "total_net") -> DataFrame:
     """Net sales per (restaurant, gastronomic_day), every loaded row counted.
@@ -25,3 +27,15 @@ def feed_timestamps(feeds: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def day_errors(sales: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """(restaurant, day, error): sales above or below the current forecast, in percent of it, wherever both are known.
+
+    Of versions tied on the latest issue time, the one with the greatest id counts. Days without a forecast or with
+    one of 0 are left out.
+    """
+    current = latest_single(forecasts, value_cols=("total_gross",), ties_col=None)
+    days = daily_sales(sales).withColumnRenamed("gastronomic_day", "date").join(current, ["restaurant", "date"])
+    error = (F.col("sales").cast("double") - F.col("total_gross")) / F.col("total_gross") * 100
+    return days.where("sales is not null and total_gross <> 0").select("restaurant", F.col("date").alias("day"), error.alias("error"))
