@@ -36,12 +36,13 @@ from prognos.plans import sales as S_
 from prognos.plans import sites as ST
 from prognos.plans import upkeep as U
 from prognos.schemas import FEEDS, OPENING_HOURS, PREDICTIONS, PRODUCT_SALES, SOURCE_SCHEMAS
-from prognos.settings import run_settings
+from prognos.settings import feeds_end, run_settings
 from prognos.sinks import days_of, finished_runs, new_run, output_root, read_run, write_run
 from prognos.sources import fs, load_tables
 from prognos.sources.snapshot import is_staged, snapshot_summary, stage_snapshot
 from prognos.sources.tables import Tables, load_table, table_path
 from prognos.streaming import jobs as SJ
+from prognos.streaming.silence import SILENCE_SCHEMA, silent_feed_alerts as watch_feeds
 from prognos.streaming.sources import read_stream
 from prognos.streaming.table import VersionedTable
 
@@ -666,6 +667,15 @@ def latest_forecast_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     return table.read()
 
 
+def silent_feed_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silences of every feed and site, as they stood when the feeds were last read."""
+    root = _stream_root(spark, source_dir, "silent_feeds")
+    feeds = {feed: read_stream(spark, source_dir, table) for feed, table in FEEDS}
+    table = VersionedTable(spark, f"{root}/table", SILENCE_SCHEMA, ["feed", "restaurant"])
+    SJ.run_available(watch_feeds(feeds, table, f"{root}/checkpoint", until=feeds_end(spark)))
+    return table.read().where("quiet_since is not null")
+
+
 # Data-quality checks.
 
 def double_override_submissions(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,6 +15,9 @@ EXCLUDED_SITES: tuple[str, ...] = ("Kvern Testkjøkken", "Kvern Demo")
 # spark.prognos.asOf (ISO text) for each run instead.
 SNAPSHOT_RUN = dt.datetime(2026, 11, 30, 4, 15, 0)
 
+# When the stored snapshot was taken: the present of checks that wait for rows.
+SNAPSHOT_TAKEN = dt.datetime(2026, 11, 30, 6, 0, 0)
+
 
 @dataclass(frozen=True)
 class RunSettings:
@@ -49,3 +52,9 @@ def run_settings(spark: SparkSession) -> RunSettings:
     if exclude is not None:
         settings = replace(settings, exclude=tuple(n for n in exclude.split(",") if n))
     return settings
+
+
+def feeds_end(spark: SparkSession) -> dt.datetime:
+    """The moment up to which the feeds are known, ``spark.prognos.feedsEnd`` as ISO text."""
+    end = spark.conf.get("spark.prognos.feedsEnd", None)
+    return dt.datetime.fromisoformat(end) if end else SNAPSHOT_TAKEN

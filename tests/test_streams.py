@@ -3,7 +3,9 @@ the query is stopped and started again in between."""
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from prognos.plans.sales import daily_sales_totals
 from prognos.schemas import FEEDS
 from prognos.sources import load_table
 from prognos.streaming.jobs import CURRENT_FORECAST_SCHEMA
+from prognos.streaming.silence import SILENCE_SCHEMA, silent_feed_alerts
 from prognos.streaming.table import VersionedTable
 
 
@@ -145,3 +148,40 @@ def test_keyed_table_rewrites_only_touched_days(spark):
     # A batch folder without _SUCCESS (a write that failed half-way) is not read.
     os.makedirs(f"{root}/b=000000000002/_part=2024-03-01")
     assert state(table.read()) == expected
+
+
+def test_silence_is_reported_by_a_timer_and_corrected_by_a_late_row(spark, tmp_path):
+    """A live clock, with silences of six seconds: no row arrives between the first look and the alert."""
+    start = dt.datetime.now().replace(microsecond=0)
+    schema, rows = "restaurant string, created_at timestamp_ntz", f"{tmp_path}/rows"
+
+    def arrive(*seconds):
+        spark.createDataFrame([("A", start + dt.timedelta(seconds=s)) for s in seconds], schema).write.mode("append").parquet(rows)
+
+    def watch():
+        feed = spark.readStream.schema(schema).parquet(rows)
+        return silent_feed_alerts({"daily": feed}, table, f"{tmp_path}/checkpoint", dt.timedelta(seconds=6), "1 second")
+
+    def told():
+        return sorted(tuple(int((t - start).total_seconds()) if t else None for t in r[2:]) for r in table.read().where("quiet_since is not null").collect())
+
+    def wait_for(expected):
+        end = time.time() + 60
+        while told() != expected and time.time() < end:
+            time.sleep(0.5)
+        assert told() == expected
+
+    table = VersionedTable(spark, f"{tmp_path}/table", SILENCE_SCHEMA, ["feed", "restaurant"])
+    arrive(-20, 20)
+    query = watch()
+    wait_for([(-20, -14, 20)])
+    batches = len(table.batches())
+    wait_for([(-20, -14, 20), (20, 26, None)])
+    arrive(-14, -8)  # late: the first silence started twelve seconds later
+    wait_for([(-8, -2, 20), (20, 26, None)])
+    query.stop()
+    assert batches < len(table.batches())
+    arrive(-2, 4, 10, 16)
+    query = watch()
+    wait_for([(20, 26, None)])
+    query.stop()
