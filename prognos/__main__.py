@@ -16,9 +16,10 @@ from prognos.session import build_session
 
 
 def available_jobs() -> list[str]:
+    """The functions that turn a session and a source folder into a table."""
+    shape = inspect.signature(jobs.daily_digest)
     return sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-                  if fn.__module__ == jobs.__name__ and not name.startswith("_")
-                  and list(inspect.signature(fn).parameters) == ["spark", "source_dir"])
+                  if fn.__module__ == jobs.__name__ and not name.startswith("_") and inspect.signature(fn) == shape)
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import functools
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,12 +36,12 @@ from prognos.plans import restatement as RS
 from prognos.plans import sales as S_
 from prognos.plans import sites as ST
 from prognos.plans import upkeep as U
-from prognos.schemas import FEEDS, OPENING_HOURS, PREDICTIONS, PRODUCT_SALES, SOURCE_SCHEMAS
+from prognos.schemas import FEEDS, OPENING_HOURS, PREDICTIONS, PRODUCT_SALES
 from prognos.settings import feeds_end, run_settings
 from prognos.sinks import days_of, finished_runs, new_run, output_root, read_run, write_run
 from prognos.sources import fs, load_tables
-from prognos.sources.snapshot import is_staged, snapshot_summary, stage_snapshot
-from prognos.sources.tables import Tables, load_table, table_path
+from prognos.sources.snapshot import snapshot, snapshot_summary, stage_snapshot
+from prognos.sources.tables import Tables, load_table
 from prognos.streaming import jobs as SJ
 from prognos.streaming.silence import SILENCE_SCHEMA, silent_feed_alerts as watch_feeds
 from prognos.streaming.sources import read_stream
@@ -307,28 +308,25 @@ def opening_hours_removed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Runs that write: snapshot, digest, report tables, backfill and baseline refresh.
 
-def _contents(spark: SparkSession, source_dir: str) -> str:
-    return fs.contents_tag(spark, [table_path(source_dir, name) for name in SOURCE_SCHEMAS])
+def run_snapshot(spark: SparkSession, source_dir: str) -> dict[str, str]:
+    """The folders of the copies that a run reads, by table; tables that changed since the last copy are copied first."""
+    return snapshot(spark, source_dir, f"{output_root(spark, source_dir)}/snapshots")
 
 
-def run_snapshot(spark: SparkSession, source_dir: str) -> str:
-    """The snapshot that all reports of a run day read: a finished one of the same source files, or a new one.
-
-    A new one gets a folder of its own, so runs side by side never write the same files.
-    """
-    table = f"{output_root(spark, source_dir)}/snapshots/run_date={run_settings(spark).today.isoformat()}"
-    key = _contents(spark, source_dir)
-    for name in sorted(fs.child_names(spark, f"{table}/{key}"), reverse=True):
-        if is_staged(spark, f"{table}/{key}/{name}"):
-            return f"{table}/{key}/{name}"
-    root = new_run(table, key)
-    stage_snapshot(spark, source_dir, root)
-    return root
+def _copied(spark: SparkSession, copies: dict[str, str]) -> Tables:
+    with ThreadPoolExecutor(max_workers=len(copies)) as pool:
+        frames = dict(zip(copies, pool.map(lambda name: load_table(spark, copies[name], name), copies)))
+    return Tables.of(spark, frames)
 
 
 def source_snapshot_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stage every source table for the run day; returns row counts of the snapshot."""
-    return snapshot_summary(spark, run_snapshot(spark, source_dir))
+    """Copy every source table that changed; store under the run date which copies make up the snapshot, with row counts."""
+    copies = run_snapshot(spark, source_dir)
+    folders = spark.createDataFrame(list(copies.items()), "table_name string, folder string")
+    table, day = f"{output_root(spark, source_dir)}/snapshots_by_day", f"run_date={run_settings(spark).today.isoformat()}"
+    run = new_run(table, day)
+    snapshot_summary(_copied(spark, copies)).join(folders, "table_name").write.parquet(run)
+    return spark.read.parquet(run).select("table_name", "row_count", "null_keys")
 
 
 def with_chosen_baseline(spark: SparkSession, source_dir: str, tables: Tables) -> Tables:
@@ -340,35 +338,58 @@ def with_chosen_baseline(spark: SparkSession, source_dir: str, tables: Tables) -
         runs = finished_runs(spark, baseline_table(spark, source_dir), "accepted")
         if runs:
             refreshed = spark.read.schema(OPENING_HOURS).parquet(runs[0])
-            return Tables(spark, tables.root, frames={"opening_hours_baseline": refreshed})
+            return tables.replaced({"opening_hours_baseline": refreshed})
     return tables
 
 
-def run_tables(spark: SparkSession, source_dir: str) -> Tables:
+def run_tables(spark: SparkSession, source_dir: str, copies: dict[str, str] | None = None) -> Tables:
     """The tables of the run's snapshot, with the baseline that the settings choose."""
-    return with_chosen_baseline(spark, source_dir, load_tables(spark, run_snapshot(spark, source_dir))).preload()
+    return with_chosen_baseline(spark, source_dir, _copied(spark, copies or run_snapshot(spark, source_dir)))
 
 
 def digest_table(spark: SparkSession, source_dir: str) -> str:
     return f"{output_root(spark, source_dir)}/daily_digest"
 
 
-def digest_key(spark: SparkSession, source_dir: str) -> str:
-    """What a stored digest depends on besides its day: the source files, the settings and the chosen baseline."""
-    s = run_settings(spark)
+def digest_key(spark: SparkSession, source_dir: str, copies: dict[str, str] | None = None) -> str:
+    """What a stored digest depends on besides its day: the snapshot, the settings and the chosen baseline."""
+    s, copies = run_settings(spark), copies or run_snapshot(spark, source_dir)
     refreshed = spark.conf.get("spark.prognos.refreshedBaseline", "false").lower() == "true"
     runs = finished_runs(spark, baseline_table(spark, source_dir), "accepted")[:1] if refreshed else []
-    parts = [_contents(spark, source_dir), s.as_of.time().isoformat(), *sorted(s.exclude), *runs]
+    parts = [*copies.values(), s.as_of.time().isoformat(), *sorted(s.exclude), *runs]
     return fs.source_tag("\n".join(parts)).replace("src-", "made-from-")
 
 
 def daily_digest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compute the run's digest from its snapshot, store it as a run of its own and return what was stored."""
-    key = digest_key(spark, source_dir)
-    digest = D.daily_digest(run_tables(spark, source_dir), run_settings(spark))
+    return _digest_of(spark, source_dir, run_snapshot(spark, source_dir))
+
+
+def _digest_of(spark: SparkSession, source_dir: str, copies: dict[str, str]) -> DataFrame:
+    s, key = run_settings(spark), digest_key(spark, source_dir, copies)
+    tables = run_tables(spark, source_dir, copies)
+    sites = SiteList(tables["monitored_restaurants"])
+    reports = _stored_reports(spark, source_dir, D.compute_reports(tables, s, sites))
+    digest = D.assembled(reports, sites, s.today)
     return read_run(spark, write_run(digest, digest_table(spark, source_dir), key), D.DIGEST_SCHEMA)
 
 
+def _stored_reports(spark: SparkSession, source_dir: str, reports: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The reports written to their own run_date-partitioned tables, all at once, and read back.
+
+    Numbering rows and checking for empty reports then read a few stored rows instead of the sources again.
+    """
+    day = f"run_date={run_settings(spark).today.isoformat()}"
+
+    def store(name: str) -> DataFrame:
+        path = new_run(f"{output_root(spark, source_dir)}/reports/{name}", day)
+        reports[name].write.parquet(path)
+        return spark.read.schema(reports[name].schema).parquet(path)
+
+    with ThreadPoolExecutor(max_workers=len(reports)) as pool:
+        return dict(zip(reports, pool.map(store, reports)))
+
+
 def digest_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild the digest for every run day from the first of the run's month to the run day."""
     s = run_settings(spark)
@@ -421,19 +442,10 @@ def report_tables_write(spark: SparkSession, source_dir: str) -> DataFrame:
     written partitions.
     """
     s = run_settings(spark)
-    reports = D.compute_reports(run_tables(spark, source_dir), s)
-    counts = []
-    for name, df in reports.items():
-        table = f"{output_root(spark, source_dir)}/reports/{name}"
-        path = new_run(table, f"run_date={s.today.isoformat()}")
-        df.write.parquet(path)
-        counts.append(spark.read.parquet(path).agg(
-            F.lit(name).alias("report"), P.date_lit(s.today).alias("run_date"),
-            F.count(F.lit(1)).alias("rows")))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    reports = _stored_reports(spark, source_dir, D.compute_reports(run_tables(spark, source_dir), s))
+    counts = [df.agg(F.lit(name).alias("report"), P.date_lit(s.today).alias("run_date"), F.count(F.lit(1)).alias("rows"))
+              for name, df in reports.items()]
+    return functools.reduce(DataFrame.unionByName, counts)
 
 
 def baseline_table(spark: SparkSession, source_dir: str) -> str:
@@ -441,20 +453,19 @@ def baseline_table(spark: SparkSession, source_dir: str) -> str:
 
 
 def opening_hours_baseline_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Accept the reported opening-hours changes: the live table becomes the new baseline.
+    """Accept the reported opening-hours changes: the opening hours that the digest read become the new baseline.
 
     Runs only after the day's digest is stored (computing it first if needed).
     The new baseline is written as a new version folder that counts only once
     Spark committed it, so readers see the old baseline or the new one, never
     a mixture. Returns the rows of the new baseline.
     """
-    s = run_settings(spark)
-    stored = finished_runs(spark, digest_table(spark, source_dir), digest_key(spark, source_dir))
+    s, copies = run_settings(spark), run_snapshot(spark, source_dir)
+    stored = finished_runs(spark, digest_table(spark, source_dir), digest_key(spark, source_dir, copies))
     if not any(s.today in days_of(spark, run) for run in stored):
-        daily_digest(spark, source_dir)
-    live = load_tables(spark, source_dir)["opening_hours"]
+        _digest_of(spark, source_dir, copies)
     target = new_run(baseline_table(spark, source_dir), "accepted")
-    live.write.parquet(target)
+    load_table(spark, copies["opening_hours"], "opening_hours").write.parquet(target)
     return spark.read.schema(OPENING_HOURS).parquet(target)
 
 

@@ -8,6 +8,7 @@ keep the order in which the monitoring mail always presented them.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
@@ -107,21 +108,16 @@ def section_rows(section_no: int, name: str, report: DataFrame, sites: SiteList,
     return rows.unionByName(placeholder)
 
 
-def daily_digest(tables: Mapping[str, DataFrame], settings: RunSettings,
-                 run_date: dt.date | None = None) -> DataFrame:
-    """All seven sections of one run as rows of ``DIGEST_SCHEMA``.
+def assembled(reports: Mapping[str, DataFrame], sites: SiteList, run_date: dt.date) -> DataFrame:
+    """All seven sections of one run as rows of ``DIGEST_SCHEMA``."""
+    parts = [section_rows(no, name, reports[name], sites, run_date, message) for no, name, message in SECTIONS]
+    return functools.reduce(DataFrame.unionByName, parts)
 
-    The sections form one plan, so storing the digest is one Spark job: a
-    failing section fails the whole run and nothing of it is committed.
-    """
+
+def daily_digest(tables: Mapping[str, DataFrame], settings: RunSettings) -> DataFrame:
+    """The digest of one run as a single plan over the tables."""
     sites = SiteList(tables["monitored_restaurants"])
-    reports = compute_reports(tables, settings, sites)
-    day = run_date or settings.today
-    parts = [section_rows(no, name, reports[name], sites, day, message) for no, name, message in SECTIONS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return assembled(compute_reports(tables, settings, sites), sites, settings.today)
 
 
 def as_of_view(tables: Mapping[str, DataFrame], as_of: dt.datetime) -> dict[str, DataFrame]:

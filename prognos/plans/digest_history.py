@@ -52,8 +52,8 @@ def recent_overrides(overrides: DataFrame, sites: SiteList, run_time: dt.time, f
     rows = rows.withColumn("run_day", F.explode(_days_between(P.date_lit(first), last_day, first, last)))
     rows = rows.select("run_day", "id", "site_pos", "date", "restaurant",
                        F.col("total_gross").alias("user_prediction"), "comment", "created_at")
-    out = with_serial(rows, ["run_day", "date"], [F.col("run_day"), F.col("date").asc_nulls_last()],
-                      [F.col("site_pos"), F.col("created_at"), F.col("id")], restart_by=["run_day"])
+    out = with_serial(rows, ["run_day", "date", "site_pos"], [F.col("run_day"), F.col("date").asc_nulls_last(), F.col("site_pos")],
+                      [F.col("created_at"), F.col("id")], restart_by=["run_day"])
     return out.select("run_day", "sn", "date", "restaurant", "user_prediction", "comment", "created_at")
 
 

@@ -135,16 +135,19 @@ def trailing_sales_vs_forecast(sales: DataFrame, forecasts: DataFrame, sites: Si
     sales: positive means sales beat the forecast.
     """
     site_sales, site_fc = sites.keep(sales), sites.keep(forecasts)
-    last_days = (site_sales.groupBy("restaurant").agg(F.max("gastronomic_day").alias("to_date"))
-                 .where(F.col("to_date").isNotNull()))
+
+    def last_days(of: DataFrame) -> DataFrame:
+        return of.groupBy("restaurant").agg(F.max("gastronomic_day").alias("to_date")).where(F.col("to_date").isNotNull())
+
     # The windows' overall range, one row at any number of sites, bounds both fact
-    # scans as literals; the join below then applies each site's own window.
-    first, last = last_days.agg(F.min("to_date"), F.max("to_date")).first()
+    # scans as literals; the join below then applies each site's own window. Every
+    # site's last day lies in that range, so the whole history is read only here.
+    first, last = last_days(site_sales).agg(F.min("to_date"), F.max("to_date")).first()
     lo, hi = (P.date_lit(d) if d else F.lit(None).cast("date")
               for d in (first and first - dt.timedelta(days=days - 1), last))
     site_sales = site_sales.where(F.col("gastronomic_day").between(lo, hi))
     site_fc = site_fc.where(F.col("date").between(lo, hi))
-    anchors = last_days.withColumn("from_date", F.date_sub("to_date", days - 1))
+    anchors = last_days(site_sales).withColumn("from_date", F.date_sub("to_date", days - 1))
     in_window = F.col("day").between(F.col("from_date"), F.col("to_date"))
     sales_sum = (daily_sales(site_sales).withColumnRenamed("gastronomic_day", "day").join(anchors, "restaurant")
                  .where(in_window).groupBy("restaurant").agg(F.sum("sales").alias("sales")))
@@ -171,8 +174,8 @@ def recent_overrides(overrides: DataFrame, sites: SiteList, as_of: dt.datetime)
     rows = sites.with_position(sites.keep(overrides).where(F.col("created_at") > P.ts_lit(cutoff)))
     rows = rows.select("id", "site_pos", "date", "restaurant",
                        F.col("total_gross").alias("user_prediction"), "comment", "created_at")
-    out = with_serial(rows, ["date"], [F.col("date").asc_nulls_last()],
-                      [F.col("site_pos"), F.col("created_at"), F.col("id")])
+    out = with_serial(rows, ["date", "site_pos"], [F.col("date").asc_nulls_last(), F.col("site_pos")],
+                      [F.col("created_at"), F.col("id")])
     return out.select("sn", "date", "restaurant", "user_prediction", "comment", "created_at")
 
 

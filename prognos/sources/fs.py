@@ -28,6 +28,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Declare a folder complete, once all that belongs to it has been written."""
+    p, fs = _path(spark, path.rstrip("/") + "/_SUCCESS")
+    fs.create(p, True).close()
+
+
 def source_tag(source_dir: str) -> str:
     """A short stable name for a source folder, used to keep outputs of different sources apart."""
     return "src-" + hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:10]

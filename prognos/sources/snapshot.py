@@ -1,19 +1,24 @@
-"""Per-run snapshot of the source tables.
+"""Snapshots of the source tables.
 
-A run copies each source table once, checked against its declared schema,
-into ``<root>/<table>.parquet``; every report of the run then reads only the
-snapshot, so all of them see the same data even while the operational
-database keeps changing. A copy is complete once Spark committed it
-(``_SUCCESS``); a snapshot is complete once all its tables are.
+A run copies its source tables, checked against their declared schemas, and
+its reports read only the copies, so all of them see the same data even while
+the operational database keeps changing. ``snapshot`` shares copies between
+runs and copies only tables that changed; ``stage_snapshot`` fills one folder
+with a copy of every table.
 """
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prognos.schemas import SOURCE_SCHEMAS
-from prognos.sources.fs import is_complete
+from prognos.sinks import finished_runs, new_run
+from prognos.sources.fs import contents_tag, is_complete, mark_complete
 from prognos.sources.tables import load_table, table_path
 
 
@@ -30,20 +35,40 @@ def stage_snapshot(spark: SparkSession, source_dir: str, snapshot_root: str,
     return copied
 
 
-def is_staged(spark: SparkSession, snapshot_root: str, names=tuple(SOURCE_SCHEMAS)) -> bool:
-    """Whether every table of the snapshot was copied in full."""
-    return all(is_complete(spark, table_path(snapshot_root, name)) for name in names)
+class SourceKeepsChanging(RuntimeError):
+    """A source table changed during every attempt to copy it."""
+
+
+def table_copy(spark: SparkSession, source_dir: str, name: str, copies: str, attempts: int = 3) -> str:
+    """The folder that holds ``<name>.parquet``, a finished copy of the table's present files; made if there is none.
+
+    A copy counts once the files are found unchanged after copying, so it never mixes two states of the table. A table that
+    stays the same is therefore copied once, and a stopped run leaves the copies it finished to the next one.
+    """
+    table, source = f"{copies}/{name}", [table_path(source_dir, name)]
+    for _ in range(attempts):
+        state = contents_tag(spark, source)
+        done = finished_runs(spark, table, state)
+        if done:
+            return done[0]
+        copy = new_run(table, state)
+        load_table(spark, source_dir, name).write.parquet(table_path(copy, name))
+        if contents_tag(spark, source) == state:
+            mark_complete(spark, copy)
+            return copy
+    raise SourceKeepsChanging(f"{name} changed during {attempts} attempts to copy it")
 
 
-def snapshot_summary(spark: SparkSession, snapshot_root: str, names=tuple(SOURCE_SCHEMAS)) -> DataFrame:
-    """Row count and rows with a NULL first column, per staged table."""
+def snapshot(spark: SparkSession, source_dir: str, copies: str, names=tuple(SOURCE_SCHEMAS)) -> dict[str, str]:
+    """The folder of each table's copy; missing ones are made several at once."""
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        return dict(zip(names, pool.map(lambda name: table_copy(spark, source_dir, name, copies), names)))
+
+
+def snapshot_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Row count and rows with a NULL first column, per table."""
     parts = []
-    for name in names:
-        df = load_table(spark, snapshot_root, name)
-        first = SOURCE_SCHEMAS[name].fields[0].name
+    for name, df in tables.items():
         parts.append(df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"),
-                            F.count(F.when(F.col(first).isNull(), F.lit(1))).alias("null_keys")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+                            F.count(F.when(F.col(df.columns[0]).isNull(), F.lit(1))).alias("null_keys")))
+    return functools.reduce(DataFrame.unionByName, parts)

@@ -84,6 +84,10 @@ class Tables(Mapping[str, DataFrame]):
             self._frames.update(zip(todo, loaded))
         return self
 
+    def replaced(self, frames: Mapping[str, DataFrame]) -> "Tables":
+        """The same tables, with some of them taken from ``frames``."""
+        return Tables(self.spark, self.root, self._names, {**self._frames, **frames})
+
     def __iter__(self):
         return iter(self._names)
 

@@ -12,11 +12,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from prognos import jobs
+from prognos.__main__ import available_jobs
 from prognos.operators.sites import SiteList
 from prognos.plans import reports as R
+from prognos.schemas import SOURCE_SCHEMAS
 from prognos.sinks import finished_runs, new_run
 from prognos.sources import SchemaMismatch, load_table, load_tables
-from prognos.sources.snapshot import snapshot_summary, stage_snapshot
+from prognos.sources.snapshot import snapshot, snapshot_summary, stage_snapshot, table_copy
 
 
 def mtimes(folder: str) -> dict[str, float]:
@@ -80,11 +82,52 @@ def test_snapshot_copies_unchanged_and_resumes(spark, sf0001):
     before = mtimes(root)
     assert stage_snapshot(spark, sf0001, root) == []
     assert mtimes(root) == before
-    summary = {r["table_name"]: r["row_count"] for r in snapshot_summary(spark, root).collect()}
+    summary = {r["table_name"]: r["row_count"] for r in snapshot_summary(load_tables(spark, root)).collect()}
     for name, count in summary.items():
         assert count == load_table(spark, sf0001, name).count()
 
 
+def own_source(folder: str) -> str:
+    """A copy of the tables that a test may change."""
+    source = tempfile.mkdtemp(prefix="prognos-source-") + "/tables"
+    shutil.copytree(folder, source, copy_function=shutil.copyfile)
+    os.chmod(source, 0o755)
+    return source
+
+
+def test_a_restarted_snapshot_copies_only_what_is_missing_or_changed(spark, sf0001):
+    source = own_source(sf0001)
+    copies = tempfile.mkdtemp(prefix="prognos-copies-")
+    ten = snapshot(spark, source, copies, tuple(SOURCE_SCHEMAS)[:10])  # a run that stopped before its last table
+    before = mtimes(copies)
+    every = snapshot(spark, source, copies)
+    assert {name: every[name] for name in ten} == ten and len(every) == 11
+    assert {path.split("/")[3] for path in set(mtimes(copies)) - set(before)} == {"monitored_restaurants"}
+    os.utime(f"{source}/restaurants.parquet", (1, 1))
+    assert {name for name, copy in snapshot(spark, source, copies).items() if copy != every[name]} == {"restaurants"}
+
+
+def test_a_table_that_changes_while_it_is_copied_is_copied_again(spark, sf0001, monkeypatch):
+    source, copies, loads = own_source(sf0001), tempfile.mkdtemp(prefix="prognos-copies-"), []
+
+    def changing(*args):
+        rows = load_table(*args)
+        if len(loads) < 1:
+            os.utime(f"{source}/restaurants.parquet", (len(loads) + 1, 1))
+        loads.append(args)
+        return rows
+
+    monkeypatch.setattr("prognos.sources.snapshot.load_table", changing)
+    copy = table_copy(spark, source, "restaurants", copies)
+    assert len(loads) == 2 and table_copy(spark, source, "restaurants", copies) == copy and len(loads) == 2
+
+
+def test_command_line_offers_only_jobs_that_return_tables():
+    offered = available_jobs()
+    assert {"daily_digest", "sales_outages"} <= set(offered)
+    assert not {"baseline_table", "digest_key", "digest_table", "run_snapshot", "run_tables"} & set(offered)
+
+
 def test_schema_mismatch_fails_the_load(spark):
     root = tempfile.mkdtemp(prefix="prognos-bad-")
     spark.range(2).select(F.col("id").cast("string").alias("id"), F.lit("x").alias("name")).write.parquet(
@@ -129,9 +172,7 @@ def test_refreshed_baseline_is_read_when_chosen(spark, sf0001):
 
 
 def test_backfill_skips_only_days_made_from_the_same_settings_and_files(spark, sf0001):
-    source = tempfile.mkdtemp(prefix="prognos-source-") + "/tables"
-    shutil.copytree(sf0001, source, copy_function=shutil.copyfile)
-    os.chmod(source, 0o755)
+    source = own_source(sf0001)
     days = [dt.date(2026, 11, 27), dt.date(2026, 11, 28)]
 
     def runs() -> list[str]:
