@@ -6,13 +6,16 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from prognos.session import warehouse_dir
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder in `spark.checkpoint.dir`; without that setting, one beside the session's tables."""
+    """The folder in `spark.checkpoint.dir`; without that setting, one beside the session's tables.
+
+    Raises ValueError on a cluster whose tables would lie on each machine's own disk.
+    """
     folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_intermediate"
-    return folder.rstrip("/")
+    return (folder or f"{warehouse_dir(spark)}/_intermediate").rstrip("/")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

@@ -7,6 +7,7 @@ import random
 import zlib
 from collections import Counter
 from math import log
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from prognos.llm import chat, jobs, language, lm, mixing, neighbours, packing, quality, simhash, tokens, toxicity
+from prognos.llm.storage import shared_folder
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, words string, stats int"
 
@@ -49,6 +51,17 @@ def plain_fingerprint(text: str | None) -> int:
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
+def test_machine_local_folder_is_refused_on_a_cluster():
+    """A stand-in for a session on a cluster with Spark's default settings."""
+    settings = {"spark.sql.warehouse.dir": f"file:{os.getcwd()}/spark-warehouse"}
+    cluster = SimpleNamespace(conf=SimpleNamespace(get=lambda key, default=None: settings.get(key, default)),
+                              sparkContext=SimpleNamespace(master="yarn"))
+    with pytest.raises(ValueError, match="share"):
+        shared_folder(cluster)
+    settings["spark.checkpoint.dir"] = "hdfs://store/shared/"
+    assert shared_folder(cluster) == "hdfs://store/shared"
+
+
 def test_near_duplicates_match_all_pairs(docs):
     rows = [(r.doc_id, plain_fingerprint(r.text)) for r in docs.collect()]
     group = list(range(len(rows)))
@@ -300,6 +313,29 @@ def test_neighbours_are_mostly_the_nearest(spark):
     assert hits >= 0.9 * 150 and len(found) == 150
 
 
+@pytest.mark.parametrize("size", [0, 1, 2, 5, 7, 9, 12, 20])
+def test_neighbours_of_tiny_tables_are_complete(spark, size):
+    points = np.random.default_rng(size).normal(size=(size, 4))
+    points[size // 2 :] = points[size // 2 : size // 2 + 1]  # the second half are copies
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, every=3).collect()
+    expected = set()
+    for query in range(0, size, 3):
+        far = np.sqrt(((points - points[query]) ** 2).sum(axis=1))
+        near = sorted((x for x in range(size) if x != query), key=lambda x: (far[x], x))[:10]
+        expected |= {(query, rank, x) for rank, x in enumerate(near, 1)}
+    assert {tuple(r)[:3] for r in found} == expected and len(found) == len(expected)
+
+
+def test_clustered_vectors_take_few_probes(spark):
+    rng = np.random.default_rng(1)
+    centres = rng.normal(size=(40, 16)) * 20
+    points = centres[rng.integers(0, 40, size=4000)] + rng.normal(size=(4000, 16))
+    rows = spark.createDataFrame([(p.tolist(),) for p in points], "embedding array<double>")
+    (weights, _), probes = neighbours.learn_router(rows, sample_rows=2000, count=10, recall=0.95)
+    assert weights.shape[1] >= 16 and probes <= weights.shape[1] // 4
+
+
 def test_backoff_scores_match_plain_counts(spark, docs):
     few = [(1, "a b a b c"), (2, "a b"), (3, None), (4, "c"), (5, "")]
     for rows in (few, [(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()], []):
