@@ -145,20 +145,27 @@ def _routes(batches: Iterator[pd.DataFrame], router: tuple[np.ndarray, np.ndarra
 
 
 def _nearest(queries: pd.DataFrame, rows: pd.DataFrame, count: int) -> pd.DataFrame:
-    """The `count` nearest rows of each query by exact distance, ties to the smaller id."""
-    found = []
+    """The `count` nearest rows of each query by exact distance, ties to the smaller id.
+
+    One matrix product finds each query's nearest rows up to rounding; only these get an exact distance.
+    """
+    found = [pd.DataFrame({"query_id": np.array([], np.int64), "vec_id": np.array([], np.int64), "score": np.array([], float)})]
     if len(queries) and len(rows):
         vectors, ids = np.stack(rows["embedding"]), rows["vec_id"].to_numpy()
-        for query, vector in zip(queries["query_id"], queries["query"], strict=True):
-            far = np.sqrt(((vectors - vector) ** 2).sum(axis=1))
-            far[ids == query] = np.inf
-            near = np.flatnonzero(far <= np.partition(far, min(count, len(far)) - 1)[min(count, len(far)) - 1])
-            near = near[np.isfinite(far[near])]
-            near = near[np.lexsort((ids[near], far[near]))][:count]
-            found.append(pd.DataFrame({"query_id": query, "vec_id": ids[near], "score": far[near]}))
-    return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype(
-        {"query_id": "int64", "vec_id": "int64", "score": "float64"}
-    )
+        squares, last = (vectors**2).sum(axis=1), min(count, len(rows)) - 1
+        for at in range(0, len(queries), 64):
+            asked = queries["query_id"].to_numpy()[at : at + 64]
+            wanted = np.stack(queries["query"][at : at + 64])
+            far = squares - 2 * wanted @ vectors.T
+            far[asked[:, None] == ids] = np.inf
+            rounding = 1e-9 * (squares.max() + (wanted**2).sum(axis=1))
+            query, row = np.nonzero((far <= (np.partition(far, last, axis=1)[:, last] + rounding)[:, None]) & np.isfinite(far))
+            score = np.sqrt(((vectors[row] - wanted[query]) ** 2).sum(axis=1))
+            order = np.lexsort((ids[row], score, query))
+            query, row, score = query[order], row[order], score[order]
+            kept = np.arange(len(query)) - np.searchsorted(query, query) < count
+            found.append(pd.DataFrame({"query_id": asked[query[kept]], "vec_id": ids[row[kept]], "score": score[kept]}))
+    return pd.concat(found)
 
 
 def nearest_neighbours(
