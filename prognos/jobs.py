@@ -34,6 +34,7 @@ from prognos.plans import reconciliation as RC
 from prognos.plans import reports as R
 from prognos.plans import restatement as RS
 from prognos.plans import sales as S_
+from prognos.plans import sales_plan as SP
 from prognos.plans import sites as ST
 from prognos.plans import upkeep as U
 from prognos.schemas import FEEDS, OPENING_HOURS, PREDICTIONS, PRODUCT_SALES
@@ -588,6 +589,36 @@ def error_quantiles_any_period(spark: SparkSession, source_dir: str) -> DataFram
     return EH.quantiles_of_periods(stored(), last_day)
 
 
+class PlanDoesNotAddUp(RuntimeError):
+    """The planned hours of a day differ from its amount."""
+
+
+def hourly_sales_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the plan by date, and beside it the days that get none, with the reason; fails if some day doesn't add up."""
+    t = load_tables(spark, source_dir)
+    run = new_run(f"{output_root(spark, source_dir)}/hourly_sales_plan", "runs")
+    hours = _store_in(spark, run)(SP.hours_to_plan(t["user_predictions"], t["predictions"], t["predictions_by_hour"],
+                                                   O.opening_hours_timeline(t["opening_hours"]), t["restaurants"]), "hours")
+    plan = SP.hourly_sales_plan(hours)
+    plan.repartition("date").write.partitionBy("date").parquet(f"{run}/plan")
+    SP.unplanned_days(hours).write.parquet(f"{run}/set_aside")
+    stored = spark.read.schema(plan.schema).parquet(f"{run}/plan").select(*plan.columns)
+    wrong = SP.wrong_totals(stored, hours).first()
+    if wrong:
+        raise PlanDoesNotAddUp(f"site {wrong.restaurant_id}, {wrong.date}: {wrong.planned} planned of {wrong.day_amount}")
+    return stored
+
+
+def challenger_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store forecasts for the week before the run and the two after, and beside them how the past week's ones compare."""
+    t, today = load_tables(spark, source_dir), run_settings(spark).today
+    run = new_run(f"{output_root(spark, source_dir)}/challenger_forecast", "runs")
+    phases = {name: tuple(today + dt.timedelta(days=n) for n in days) for name, days in {"test": (-7, -1), "future": (0, 13)}.items()}
+    stored = _store_in(spark, run)(SP.challenger_forecast(t["sales_data"], t["predictions"], phases), "forecasts")
+    SP.forecast_contest(stored.where("phase = 'test'"), t["sales_data"]).write.parquet(f"{run}/contest")
+    return stored
+
+
 def _store_in(spark: SparkSession, run: str) -> Callable[[DataFrame, str], DataFrame]:
     """Writes tables of one run under their names and reads them back."""
     def store(df: DataFrame, name: str) -> DataFrame:

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from prognos import jobs
 from prognos.__main__ import available_jobs
 from prognos.operators.sites import SiteList
+from prognos.plans import digest as D
 from prognos.plans import reports as R
 from prognos.schemas import SOURCE_SCHEMAS
+from prognos.settings import RunSettings
 from prognos.sinks import finished_runs, new_run
 from prognos.sources import SchemaMismatch, load_table, load_tables
 from prognos.sources.snapshot import snapshot, snapshot_summary, stage_snapshot, table_copy
@@ -122,6 +124,15 @@ def test_a_table_that_changes_while_it_is_copied_is_copied_again(spark, sf0001,
     assert len(loads) == 2 and table_copy(spark, source, "restaurants", copies) == copy and len(loads) == 2
 
 
+def test_numbering_and_empty_sections_read_only_stored_reports(spark, sf0001):
+    tables, settings = jobs.run_tables(spark, sf0001), RunSettings()
+    sites = SiteList(tables["monitored_restaurants"])
+    reports = jobs._stored_reports(spark, sf0001, D.compute_reports(tables, settings, sites))
+    files = {path.split("/snapshots/")[-1].split("/")[0] for path in D.assembled(reports, sites, settings.today).inputFiles()
+             if "/reports/" not in path}
+    assert files == {"monitored_restaurants"}
+
+
 def test_command_line_offers_only_jobs_that_return_tables():
     offered = available_jobs()
     assert {"daily_digest", "sales_outages"} <= set(offered)
