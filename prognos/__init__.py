@@ -5,4 +5,4 @@ overrides and opening hours into monitoring reports. Every report is a lazy
 DataFrame built from Spark's own operators and covers all sites in one plan.
 """
 
-__version__ = "0.3.0"
+__version__ = "0.4.0"
