@@ -284,10 +284,16 @@ def toxic_spans(text: Column, model: ToxicityModel) -> Column:
 
 
 def toxicity_report(docs: DataFrame, labels: DataFrame, held_out: Column) -> DataFrame:
-    """(doc_id, held_out, score, predicted) for every row, learned from the labels that `held_out` doesn't mark."""
+    """(doc_id, held_out, score, predicted, spans) for every row, learned from the labels that `held_out` doesn't mark.
+
+    `spans` has the places of toxic words in texts predicted as toxic (see `toxic_spans`), and is empty for all others. A null
+    text scores as an empty one. Repeated rows get a row each; an empty table gives none.
+    """
     model = learn_toxicity(docs, labels.filter(~held_out))
-    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity(F.col("text"), model).alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+    scored = docs.select("doc_id", "text", held_out.alias("held_out"), toxicity(F.col("text"), model).alias("score"))
+    scored = scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+    spans = toxic_spans(F.when(F.col("predicted") == 1, F.col("text")), model)
+    return scored.select("doc_id", "held_out", "score", "predicted", spans.alias("spans"))
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -153,6 +153,15 @@ def test_toxic_texts_are_found_and_located(spark):
     assert 0 <= model.score(None) == model.score("") < toxicity.THRESHOLD
     assert toxicity.fit_toxicity([]).score("x") == 0
 
+    odd = [(5000, None, 0), (5001, "", 0), (rows[-1][0], rows[-1][1], 1)]
+    docs = spark.createDataFrame([(i, t, "x") for i, t, _ in rows + odd], "doc_id long, text string, spans string")
+    labels = spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, toxic int")
+    report = toxicity.toxicity_report(docs, labels, held_out=F.col("doc_id") % 4 == 0)
+    texts = {i: t or "" for i, t, _ in rows + odd}
+    named = {(r.doc_id, tuple(texts[r.doc_id][a:b].strip(",.").lower() for a, b in r.spans)) for r in report.collect()}
+    assert named == {(i, ("grobzuk",) * 2 if y else ()) for i, _, y in rows + odd} and report.count() == len(rows + odd)
+    assert toxicity.toxicity_report(docs.limit(0), labels, F.lit(False)).collect() == []
+
 
 def test_blocks_keep_every_stream_within_a_block_of_its_exact_weight():
     rng = random.Random(3)
