@@ -113,47 +113,33 @@ def override_vs_forecast(overrides: DataFrame, forecasts: DataFrame) -> DataFram
       interleaved by time (a version issued at the very moment of the override
       counts) and each override takes the last version seen so far.
     * For versions of earlier hours, each hour is first reduced to its last
-      version; one ordered pass over these per-hour rows and the overrides of
-      the key gives the last version of any earlier hour.
+      version; one ordered pass over these rows, one per hour, gives the last
+      version before each hour, which all overrides of the hour then share.
 
     The same-hour match wins, as it is later than anything of an earlier hour.
     """
     keys = ["restaurant", "date"]
     fc_struct = F.struct(F.col("id").alias("forecast_id"), F.col("total_gross").alias("forecast"),
                          F.col("created_at").alias("forecast_created_at"))
+    ov_struct = F.struct(F.col("id").alias("override_id"), F.col("total_gross").alias("override"),
+                         F.col("created_at").alias("override_created_at"))
     wanted = overrides.select(*keys).distinct()
-    fc = (forecasts.where(F.col("created_at").isNotNull()).join(wanted, keys, "left_semi")
-          .withColumn("_bucket", issue_bucket()))
-    ov = overrides.withColumn("_bucket", issue_bucket())
-    null_fc = F.lit(None).cast("struct<forecast_id:bigint,forecast:decimal(18,2),forecast_created_at:timestamp_ntz>")
-
-    # Same issue hour: one ordered pass per (key, hour).
-    timeline = (fc.select(*keys, "_bucket", F.col("created_at").alias("t"), F.lit(0).alias("kind"),
-                          F.col("id").alias("seq"), fc_struct.alias("fc"))
-                .unionByName(ov.select(*keys, "_bucket", F.col("created_at").alias("t"), F.lit(1).alias("kind"),
-                                       F.col("id").alias("seq"), null_fc.alias("fc"))))
-    hour = (Window.partitionBy(*keys, "_bucket").orderBy("t", "kind", "seq")
+    fc = forecasts.where(F.col("created_at").isNotNull()).join(wanted, keys, "left_semi")
+    when = [*keys, issue_bucket().alias("_bucket"), F.col("created_at").alias("t"), F.col("id").alias("seq")]
+    timeline = fc.select(*when, fc_struct.alias("fc")).unionByName(
+        overrides.select(*when, ov_struct.alias("ov")), allowMissingColumns=True)
+
+    hour = (Window.partitionBy(*keys, "_bucket").orderBy("t", F.col("ov").isNotNull(), "seq")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    same_hour = (timeline.withColumn("_same", F.last("fc", ignorenulls=True).over(hour))
-                 .where(F.col("kind") == 1).select(*keys, F.col("seq").alias("override_id"), "_same"))
-
-    # Earlier hours: the last version of every hour, then one pass per key.
-    last_of_hour = fc.groupBy(*keys, "_bucket").agg(
-        F.max_by(fc_struct, F.struct("created_at", "id")).alias("fc"))
-    hours = (last_of_hour.select(*keys, "_bucket", F.lit(1).alias("kind"), F.lit(None).cast("bigint").alias("seq"),
-                                 "fc")
-             .unionByName(ov.select(*keys, "_bucket", F.lit(0).alias("kind"), F.col("id").alias("seq"),
-                                    null_fc.alias("fc"))))
-    before = (Window.partitionBy(*keys).orderBy("_bucket", "kind", "seq")
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    earlier = (hours.withColumn("_earlier", F.last("fc", ignorenulls=True).over(before))
-               .where(F.col("kind") == 0).select(F.col("seq").alias("override_id"), "_earlier"))
-
-    matched = (overrides.select(F.col("id").alias("override_id"), *keys, F.col("total_gross").alias("override"),
-                                F.col("created_at").alias("override_created_at"))
-               .join(same_hour.select("override_id", "_same"), "override_id", "left")
-               .join(earlier, "override_id", "left")
-               .withColumn("current", F.coalesce("_same", "_earlier")))
+    same_hour = timeline.withColumn("_same", F.last("fc", ignorenulls=True).over(hour)).where(F.col("ov").isNotNull())
+
+    issued = F.when(F.col("fc").isNotNull(), F.struct("t", "seq"))
+    hours = timeline.groupBy(*keys, "_bucket").agg(F.max_by("fc", issued).alias("fc"))
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = hours.select(*keys, "_bucket", F.last("fc", ignorenulls=True).over(before).alias("_earlier"))
+
+    matched = (same_hour.join(earlier, [*keys, "_bucket"], "left")
+               .select(*keys, "ov.*", F.coalesce("_same", "_earlier").alias("current")))
     gap = M.round_half_up(M.pct_change("override", "current.forecast"), 2).cast("decimal(38,2)")
     return matched.select("override_id", "restaurant", "date", "override", "override_created_at",
                           F.col("current.forecast_id").alias("forecast_id"),
