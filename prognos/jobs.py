@@ -28,6 +28,7 @@ from prognos.plans import feeds as FD
 from prognos.plans import forecasts as F_
 from prognos.plans import hot_spots as HS
 from prognos.plans import name_suggestions as N
+from prognos.plans import nightly_errors as NE
 from prognos.plans import openings as O
 from prognos.plans import quality as Q
 from prognos.plans import reconciliation as RC
@@ -589,6 +590,37 @@ def error_quantiles_any_period(spark: SparkSession, source_dir: str) -> DataFram
     return EH.quantiles_of_periods(stored(), last_day)
 
 
+class TableOutOfStep(RuntimeError):
+    """A table kept night by night differs from one built at once."""
+
+
+def nightly_error_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring the table of daily errors up to the run day, one night after the other, and return it.
+
+    A new table starts on the first of the run's month. Nights that are stored aren't repeated, and one that stopped
+    half-way doesn't count. Fails if the table then differs from one built at once, as it does if the source got rows
+    that claim to be older than the last run.
+    """
+    t, s = load_tables(spark, source_dir), run_settings(spark)
+    sales, forecasts, run_time = t["sales_data"], t["predictions"], s.as_of.time()
+    root = f"{output_root(spark, source_dir)}/nightly_errors/at-{run_time:%H%M%S%f}"
+    table = VersionedTable(spark, f"{root}/table", NE.TABLE_SCHEMA, NE.KEYS, part_by="day")
+    last = max((dt.date.fromordinal(night) for night in table.batches()), default=None)
+    nights = F_.run_days(last + dt.timedelta(days=1) if last else s.today.replace(day=1), s.today)
+    if nights:
+        run = new_run(root, "news")
+        NE.nightly_news(sales, forecasts, nights, run_time, last and dt.datetime.combine(last, run_time)).repartition(
+            "run_date").write.partitionBy("run_date").parquet(run)
+        news = spark.read.schema(NE.NEWS_SCHEMA).parquet(run)
+        for night in nights:
+            own = news.where(F.col("run_date") == P.date_lit(night)).drop("run_date")
+            table.merge(own, night.toordinal(), functools.partial(NE.with_news, night=night))
+        wrong = NE.wrong_rows(table.read(), sales, forecasts, s.as_of).first()
+        if wrong:
+            raise TableOutOfStep(f"{wrong.restaurant}, {wrong.day}: stored figures differ from those of all known rows")
+    return NE.error_table(table.read(before=s.today.toordinal() + 1))
+
+
 class PlanDoesNotAddUp(RuntimeError):
     """The planned hours of a day differ from its amount."""
 
