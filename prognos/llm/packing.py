@@ -2,6 +2,7 @@
 
 Best fit with conflicts: open sequences are kept in the order of their free space. A text goes to the tightest one that
 holds it, unless that one already has a copy of it or enough texts of its source; then the search goes on to the next.
+Where few sources or short texts leave sequences half empty, their texts are packed again with more of one source in each.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from prognos.llm.storage import stored
 
 #: Texts that are packed together. Sequences are shared only among as many neighbouring rows.
 TEXTS_AT_ONCE = 4096
+#: The share of a sequence below which its texts are packed again, with more of one source allowed.
+WELL_FILLED = 0.97
 
 
 def best_fit(
@@ -29,7 +32,8 @@ def best_fit(
     """(sequence, offset) of each text, the longest placed first; no size may exceed `capacity`.
 
     Each sequence has a bitmap of the clusters in it, and for each k up to `most_per_source` one of the sources that it
-    has k texts of. The last of these and the clusters are what a text can conflict with. None conflicts with nothing.
+    has k texts of, as far as there are any. The last of these and the clusters are what a text can conflict with. None
+    conflicts with nothing.
     """
     source_bit = {s: 1 << i for i, s in enumerate(dict.fromkeys(s for s in sources if s is not None))}
     cluster_bit = {c: 1 << i for i, c in enumerate(dict.fromkeys(c for c in clusters if c is not None))}
@@ -42,7 +46,9 @@ def best_fit(
         at = bisect_left(free, (sizes[i], -1))
         while at < len(free):
             number = free[at][1]
-            if not (held_clusters[number] & own_cluster or held_sources[number][-1] & own_source):
+            levels = held_sources[number]
+            most = levels[-1] if len(levels) == most_per_source else 0
+            if not (held_clusters[number] & own_cluster or most & own_source):
                 break
             at += 1
         if at < len(free):
@@ -50,10 +56,12 @@ def best_fit(
         else:
             room, number = capacity, len(held_clusters)
             held_clusters.append(0)
-            held_sources.append([0] * most_per_source)
+            held_sources.append([])
         held_clusters[number] |= own_cluster
         levels = held_sources[number]
-        level = next((k for k, held in enumerate(levels) if not held & own_source), 0)
+        level = next((k for k, held in enumerate(levels) if not held & own_source), len(levels))
+        if level == len(levels):
+            levels.append(0)
         levels[level] |= own_source
         out[i] = (number, capacity - room)
         if room > sizes[i]:
@@ -61,6 +69,27 @@ def best_fit(
     return out
 
 
+def dense_fit(sizes: np.ndarray, sources: list, clusters: list, capacity: int, most_per_source: int) -> np.ndarray:
+    """(sequence, offset) of each text by best_fit(), with a source limit that never costs space.
+
+    Texts in sequences that aren't well filled are packed again under twice the limit, and so on until they are or no
+    limit is left. Well-filled sequences keep the limit that they were packed under.
+    """
+    out, used, limit = np.zeros((len(sizes), 2), np.int64), 0, most_per_source
+    rest = np.arange(len(sizes))
+    while len(rest):
+        own = sizes[rest]
+        places = np.array(
+            best_fit(own.tolist(), [sources[i] for i in rest], [clusters[i] for i in rest], capacity, limit), np.int64
+        )
+        filled = np.bincount(places[:, 0], own) >= WELL_FILLED * capacity
+        done = filled[places[:, 0]] | (limit >= len(rest))
+        numbers, places[done, 0] = np.unique(places[done, 0], return_inverse=True)
+        out[rest[done]] = places[done] + (used, 0)
+        used, rest, limit = used + len(numbers), rest[~done], 2 * limit
+    return out
+
+
 def _packed(batches: Iterator[pa.RecordBatch], capacity: int, most_per_source: int) -> Iterator[pa.RecordBatch]:
     next_id = TaskContext.get().partitionId() << 33
     for batch in batches:
@@ -69,9 +98,7 @@ def _packed(batches: Iterator[pa.RecordBatch], capacity: int, most_per_source: i
             whole, rest = np.divmod(rows["size"].to_numpy(), capacity)
             tails = np.flatnonzero(rest)
             sources, clusters = (rows[name].take(pa.array(tails)).to_pylist() for name in ("source", "cluster"))
-            places = np.array(
-                best_fit(rest[tails].tolist(), sources, clusters, capacity, most_per_source), np.int64
-            ).reshape(-1, 2)
+            places = dense_fit(rest[tails], sources, clusters, capacity, most_per_source)
             used = int(places[:, 0].max(initial=-1)) + 1
             full = np.repeat(np.arange(rows.num_rows), whole)
             piece = np.arange(len(full)) - np.repeat(np.cumsum(whole) - whole, whole)
@@ -93,8 +120,8 @@ def packed_sequences(
 
     Every text is followed by one end mark, so its size is its length plus one, and an empty or null text takes one
     place. Texts over `capacity` fill whole sequences with their first pieces; the last piece is packed like any other
-    text. A sequence never holds two equal texts (empty ones aside), nor over `most_per_source` of one source; null
-    sources are free. Neighbouring rows of a partition are packed together, and an input in mixed order stays mixed.
+    text. A sequence never holds two equal texts (empty ones aside). It holds up to `most_per_source` texts of one source,
+    or more if it couldn't be filled otherwise; null sources are free. Neighbouring rows of a partition are packed together, and an input in mixed order stays mixed.
 
     With `near_copies`, a sequence doesn't hold two near duplicates either. That takes fingerprints of all texts; without
     it, nothing is shuffled.

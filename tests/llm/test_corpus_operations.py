@@ -205,6 +205,58 @@ def test_packing_takes_the_tightest_sequence_without_conflict():
     assert places == [(0, 0), (1, 0), (0, 6), (1, 5), (2, 0)]
 
 
+def plain_best_fit(sizes, sources, clusters, capacity, most):
+    """The same rule over plain lists, looking at every sequence for every text."""
+    held, out = [], {}
+    for i in sorted(range(len(sizes)), key=lambda i: (-sizes[i], i)):
+        fits = []
+        for n, own in enumerate(held):
+            room = capacity - sum(sizes[j] for j in own)
+            copies = clusters[i] is not None and any(clusters[j] == clusters[i] for j in own)
+            crowded = sources[i] is not None and sum(sources[j] == sources[i] for j in own) >= most
+            if room >= sizes[i] and not copies and not crowded:
+                fits.append((room, n))
+        if not fits:
+            held.append([])
+        number = min(fits)[1] if fits else len(held) - 1
+        out[i] = (number, sum(sizes[j] for j in held[number]))
+        held[number].append(i)
+    return [out[i] for i in range(len(sizes))]
+
+
+def test_best_fit_equals_a_search_of_all_sequences():
+    rng = random.Random(4)
+    for most in (1, 2, 5):
+        for _ in range(40):
+            n = rng.randrange(60)
+            sizes = [rng.randint(1, 30) for _ in range(n)]
+            sources = [rng.choice(["a", "a", "b", "c", None]) for _ in range(n)]
+            clusters = [rng.choice([None, *range(20)]) for _ in range(n)]
+            assert packing.best_fit(sizes, sources, clusters, 30, most) == plain_best_fit(sizes, sources, clusters, 30, most)
+
+
+@pytest.mark.parametrize("n_sources, longest", [(1, 4000), (1, 300), (20, 300), (20, 8000)])
+def test_sequences_are_full_however_few_sources_there_are(n_sources, longest):
+    rng = np.random.default_rng(5)
+    sizes = rng.integers(longest // 10, longest, 4096)
+    sources, clusters = rng.integers(0, n_sources, 4096).tolist(), [i if i % 500 else 0 for i in range(4096)]
+    places = packing.dense_fit(sizes, sources, clusters, 32_768, 4)
+    filled, held = np.bincount(places[:, 0], sizes), Counter(zip(places[:, 0].tolist(), clusters, strict=True))
+    assert filled.max() <= 32_768 and filled.min() > 0
+    assert max(held.values()) == 1
+    assert sizes.sum() > 0.95 * 32_768 * len(filled)
+    for number in range(0, len(filled), 7):
+        own = np.flatnonzero(places[:, 0] == number)
+        own = own[np.argsort(places[own, 1])]
+        assert places[own, 1].tolist() == [0, *np.cumsum(sizes[own])[:-1].tolist()]
+
+
+def test_source_limit_holds_where_sequences_fill_without_more():
+    places = packing.dense_fit(np.array([50] * 40), list("aabb") * 10, [None] * 40, 100, 1)
+    held = Counter(zip(places[:, 0].tolist(), list("aabb") * 10, strict=True))
+    assert len(held) == 40 and max(held.values()) == 1
+
+
 def test_near_copies_are_packed_apart(spark, docs, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     group = {r.doc_id: r.component_id for r in simhash.near_duplicate_report(docs.filter("length(text) > 0")).collect()}
@@ -345,7 +397,17 @@ def test_clustered_vectors_take_few_probes(spark):
     assert weights.shape[1] >= 16 and probes <= weights.shape[1] // 4
 
 
-def test_backoff_scores_match_plain_counts(spark, docs):
+def test_more_rows_are_probed_with_longer_keys():
+    """With even, independent bits, the work per row grows far less than the number of rows."""
+    def groups(rows):
+        return simhash.cheapest_groups(np.full((64, 64), rows / 4) + np.eye(64) * rows / 4, rows, 3)
+
+    assert [len(groups(10**n)) for n in (3, 5, 9)] == [3, 3, 2]
+    assert sorted(b for group in groups(10**9) for b in group) == list(range(64))
+
+
+@pytest.mark.parametrize("partition_bytes", [lm.PARTITION_BYTES, 3000])
+def test_backoff_scores_match_plain_counts(spark, docs, partition_bytes):
     few = [(1, "a b a b c"), (2, "a b"), (3, None), (4, "c"), (5, "")]
     for rows in (few, [(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()], []):
         words = [(i, (t or "").encode().lower().split()) for i, t in rows]
@@ -360,7 +422,7 @@ def test_backoff_scores_match_plain_counts(spark, docs):
                 for p in zip([b"", *own], own, strict=False)
             ]
             expected[i, len(own), round(float(np.mean(scores)), 9) if own else None] += 1
-        found = lm.backoff_scores(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+        found = lm.backoff_scores(spark.createDataFrame(rows, "doc_id long, text string"), partition_bytes).collect()
         assert Counter((r.doc_id, r.n_words, r.score if r.score is None else round(r.score, 9)) for r in found) == expected
 
 
