@@ -154,23 +154,48 @@ def _mask(bits: tuple[int, ...] | list[int]) -> int:
     return value - (1 << BITS) if value >> (BITS - 1) else value
 
 
+def probe_costs(rows: int, pairs: float, differ: np.ndarray, distance: int) -> list[float]:
+    """Rows sent plus pairs compared when a group of bits is probed within 0, 1 ... `distance` bits.
+
+    `pairs` rows agree in the whole group; `differ` is how often two rows differ in each of its bits.
+    """
+    odds = float((differ / (1 - differ)).sum())
+    return [
+        rows * comb(len(differ), t) + pairs * (1 + sum(odds**k for k in range(1, t + 1))) for t in range(distance + 1)
+    ]
+
+
+def cheapest_groups(both: np.ndarray, rows: int, distance: int) -> list[list[int]]:
+    """The bits in as many groups as promise the least work.
+
+    Few groups take more probes, whose number grows with the rows; many groups have short keys, under which the pairs to
+    compare grow with the square of the rows. Pairs are estimated as if bits were independent.
+    """
+    differ = differing_share(both, rows)
+
+    def work(groups: list[list[int]]) -> float:
+        pairs = [rows * rows / 2 * float(np.prod(1 - differ[group])) for group in groups]
+        costs = [probe_costs(rows, n, differ[group], distance) for n, group in zip(pairs, groups, strict=True)]
+        return sum(own[t] for own, t in zip(costs, best_thresholds(costs, distance), strict=True) if t >= 0)
+
+    return min((correlated_groups(both, rows, n) for n in range(max(2, distance), 1, -1)), key=work)
+
+
+def differing_share(both: np.ndarray, rows: int) -> np.ndarray:
+    """How often two rows differ in each bit."""
+    share = np.diag(both) / max(rows, 1)
+    return np.clip(2 * share * (1 - share), 1e-9, 0.5)
+
+
 def probe_plan(prints: DataFrame, distance: int) -> list[int]:
     """The masks under which two fingerprints within `distance` bits must agree at least once."""
     rows = prints.count()
     both = co_occurrence(prints)
-    groups = correlated_groups(both, rows, max(2, distance))
-    share = np.diag(both) / max(rows, 1)
-    differ = np.clip(2 * share * (1 - share), 1e-9, 0.5)
-    costs = []
+    groups, differ, costs = cheapest_groups(both, rows, distance), differing_share(both, rows), []
     for group in groups:
         same = prints.groupBy(F.col("bits").bitwiseAND(_mask(group))).count()
         pairs = same.agg(F.sum(F.col("count").cast("double") * (F.col("count") - 1) / 2)).first()[0] or 0.0
-        odds = (differ / (1 - differ))[group]
-        near, own = 1.0, []
-        for t in range(distance + 1):
-            near += float(odds.sum() ** t) if t else 0.0
-            own.append(rows * comb(len(group), t) + pairs * near)
-        costs.append(own)
+        costs.append(probe_costs(rows, pairs, differ[group], distance))
     return [
         _mask([b for b in group if b not in left_out])
         for group, t in zip(groups, best_thresholds(costs, distance), strict=True)
