@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 
 BACKOFF = 0.4
 LEAST_COUNT = 2
-#: Groups of texts for each shuffle partition; several, so that partitions come out alike.
+#: Bytes of text for each partition of the count table, at most.
+PARTITION_BYTES = 512 << 20
+#: Groups of texts for each partition of the count table; several, so that partitions come out alike.
 GROUPS = 4
 #: Words whose hashes a group remembers.
 REMEMBERED = 400_000
@@ -114,13 +116,15 @@ def _group_scores(texts: pa.Table, answers: pa.Table) -> pa.Table:
     return pa.table({"doc_id": texts["doc_id"], "n_words": sizes, "score": mean})
 
 
-def backoff_scores(docs: DataFrame) -> DataFrame:
+def backoff_scores(docs: DataFrame, partition_bytes: int = PARTITION_BYTES) -> DataFrame:
     """(doc_id, n_words, score): the mean natural logarithm of the scores of a text's words, for every row.
 
     All texts are counted, repeated rows too. A text without words has a null score. A partition of the count table is
-    held in memory as a whole: `spark.sql.shuffle.partitions` has to grow with the corpus, as for any join.
+    held in memory as a whole, so there is at least one for every `partition_bytes` of text, and never fewer than
+    `spark.sql.shuffle.partitions`.
     """
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    partitions = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // partition_bytes))
     group = F.pmod(F.xxhash64("doc_id", "text"), F.lit(GROUPS * partitions)).cast("int")
     texts = docs.select("doc_id", "text", group.alias("texts"))
     counted = texts.groupBy("texts").applyInArrow(
