@@ -235,16 +235,16 @@ def test_best_fit_equals_a_search_of_all_sequences():
             assert packing.best_fit(sizes, sources, clusters, 30, most) == plain_best_fit(sizes, sources, clusters, 30, most)
 
 
-@pytest.mark.parametrize("n_sources, longest", [(1, 4000), (1, 300), (20, 300), (20, 8000)])
-def test_sequences_are_full_however_few_sources_there_are(n_sources, longest):
+@pytest.mark.parametrize("n_sources, longest, capacity", [(1, 4000, 32_768), (1, 300, 4096), (20, 300, 16_384), (20, 8000, 32_768)])
+def test_sequences_are_full_however_few_sources_there_are(n_sources, longest, capacity):
     rng = np.random.default_rng(5)
     sizes = rng.integers(longest // 10, longest, 4096)
     sources, clusters = rng.integers(0, n_sources, 4096).tolist(), [i if i % 500 else 0 for i in range(4096)]
-    places = packing.dense_fit(sizes, sources, clusters, 32_768, 4)
+    places = packing.dense_fit(sizes, sources, clusters, capacity, 4)
     filled, held = np.bincount(places[:, 0], sizes), Counter(zip(places[:, 0].tolist(), clusters, strict=True))
-    assert filled.max() <= 32_768 and filled.min() > 0
+    assert filled.max() <= capacity and filled.min() > 0
     assert max(held.values()) == 1
-    assert sizes.sum() > 0.95 * 32_768 * len(filled)
+    assert sizes.sum() > 0.95 * capacity * len(filled)
     for number in range(0, len(filled), 7):
         own = np.flatnonzero(places[:, 0] == number)
         own = own[np.argsort(places[own, 1])]
