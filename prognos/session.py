@@ -44,16 +44,22 @@ def warehouse_dir(spark: SparkSession) -> str:
 
     ``spark.prognos.warehouse`` wins; otherwise Spark's own
     ``spark.sql.warehouse.dir`` is used, which a cluster points at shared
-    storage. On a cluster, Spark's default folder lies on each machine's own
-    disk and is refused.
+    storage. Where nobody chose it, Spark's default folder lies on each
+    machine's own disk; executors outside the driver then use
+    ``spark.checkpoint.dir``, which they share, and a cluster without that
+    setting is refused. The file system stays part of the path, since a
+    cluster's default one may be another.
     """
     root = spark.conf.get("spark.prognos.warehouse", None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
-        own = os.path.join(os.getcwd(), "spark-warehouse")
-        if strip_file_scheme(root).rstrip("/") == own and not spark.sparkContext.master.startswith("local"):
-            raise ValueError("set spark.prognos.warehouse to a folder that all machines of the cluster share")
-    return os.path.join(strip_file_scheme(root), "prognos") if root.startswith("file:") else root.rstrip("/") + "/prognos"
+        own, master = os.path.join(os.getcwd(), "spark-warehouse"), spark.sparkContext.master
+        if strip_file_scheme(root).rstrip("/") == own and master != "local" and not master.startswith("local["):
+            shared = spark.conf.get("spark.checkpoint.dir", None)
+            if not shared and not master.startswith("local"):
+                raise ValueError("set spark.prognos.warehouse to a folder that all machines of the cluster share")
+            root = shared or root
+    return root.rstrip("/") + "/prognos"
 
 
 def strip_file_scheme(path: str) -> str:
