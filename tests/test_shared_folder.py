@@ -11,6 +11,7 @@ from prognos.session import warehouse_dir
 
 WRITING_JOBS = [
     "challenger_forecast",
+    "clean_sales_load",
 ]
 
 
