@@ -12,6 +12,7 @@ from prognos.session import warehouse_dir
 WRITING_JOBS = [
     "challenger_forecast",
     "clean_sales_load",
+    "daily_sales_stream",
 ]
 
 
