@@ -13,6 +13,7 @@ WRITING_JOBS = [
     "challenger_forecast",
     "clean_sales_load",
     "daily_sales_stream",
+    "error_hot_spots",
 ]
 
 
