@@ -14,6 +14,7 @@ WRITING_JOBS = [
     "clean_sales_load",
     "daily_sales_stream",
     "error_hot_spots",
+    "daily_digest",
 ]
 
 
