@@ -15,6 +15,7 @@ WRITING_JOBS = [
     "daily_sales_stream",
     "error_hot_spots",
     "daily_digest",
+    "digest_backfill",
 ]
 
 
