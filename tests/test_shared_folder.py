@@ -16,6 +16,7 @@ WRITING_JOBS = [
     "error_hot_spots",
     "daily_digest",
     "digest_backfill",
+    "error_quantiles_any_period",
 ]
 
 
