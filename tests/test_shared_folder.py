@@ -17,6 +17,7 @@ WRITING_JOBS = [
     "daily_digest",
     "digest_backfill",
     "error_quantiles_any_period",
+    "feed_freshness_stream",
 ]
 
 
