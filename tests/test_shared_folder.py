@@ -18,6 +18,7 @@ WRITING_JOBS = [
     "digest_backfill",
     "error_quantiles_any_period",
     "feed_freshness_stream",
+    "forecast_ranges",
 ]
 
 
