@@ -19,6 +19,7 @@ WRITING_JOBS = [
     "error_quantiles_any_period",
     "feed_freshness_stream",
     "forecast_ranges",
+    "forecast_archive",
 ]
 
 
