@@ -20,6 +20,7 @@ WRITING_JOBS = [
     "feed_freshness_stream",
     "forecast_ranges",
     "forecast_archive",
+    "hourly_sales_plan",
 ]
 
 
