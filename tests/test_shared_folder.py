@@ -21,6 +21,7 @@ WRITING_JOBS = [
     "forecast_ranges",
     "forecast_archive",
     "hourly_sales_plan",
+    "latest_forecast_upsert",
 ]
 
 
