@@ -22,6 +22,7 @@ WRITING_JOBS = [
     "forecast_archive",
     "hourly_sales_plan",
     "latest_forecast_upsert",
+    "monitoring_cycle",
 ]
 
 
