@@ -23,6 +23,7 @@ WRITING_JOBS = [
     "hourly_sales_plan",
     "latest_forecast_upsert",
     "monitoring_cycle",
+    "nightly_error_table",
 ]
 
 
