@@ -24,6 +24,7 @@ WRITING_JOBS = [
     "latest_forecast_upsert",
     "monitoring_cycle",
     "nightly_error_table",
+    "opening_hours_baseline_refresh",
 ]
 
 
