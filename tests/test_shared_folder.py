@@ -25,6 +25,7 @@ WRITING_JOBS = [
     "monitoring_cycle",
     "nightly_error_table",
     "opening_hours_baseline_refresh",
+    "override_alert_stream",
 ]
 
 
