@@ -26,6 +26,7 @@ WRITING_JOBS = [
     "nightly_error_table",
     "opening_hours_baseline_refresh",
     "override_alert_stream",
+    "report_tables_write",
 ]
 
 
