@@ -27,6 +27,7 @@ WRITING_JOBS = [
     "opening_hours_baseline_refresh",
     "override_alert_stream",
     "report_tables_write",
+    "reconciled_forecasts",
 ]
 
 
