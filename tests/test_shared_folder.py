@@ -28,6 +28,7 @@ WRITING_JOBS = [
     "override_alert_stream",
     "report_tables_write",
     "reconciled_forecasts",
+    "silent_feed_alerts",
 ]
 
 
