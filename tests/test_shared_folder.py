@@ -29,6 +29,7 @@ WRITING_JOBS = [
     "report_tables_write",
     "reconciled_forecasts",
     "silent_feed_alerts",
+    "site_name_suggestions",
 ]
 
 
