@@ -104,7 +104,7 @@ def test_a_restarted_snapshot_copies_only_what_is_missing_or_changed(spark, sf00
     before = mtimes(copies)
     every = snapshot(spark, source, copies)
     assert {name: every[name] for name in ten} == ten and len(every) == 11
-    assert {path.split("/")[3] for path in set(mtimes(copies)) - set(before)} == {"monitored_restaurants"}
+    assert {os.path.relpath(path, copies).split("/")[0] for path in set(mtimes(copies)) - set(before)} == {"monitored_restaurants"}
     os.utime(f"{source}/restaurants.parquet", (1, 1))
     assert {name for name, copy in snapshot(spark, source, copies).items() if copy != every[name]} == {"restaurants"}
 

@@ -30,6 +30,7 @@ WRITING_JOBS = [
     "reconciled_forecasts",
     "silent_feed_alerts",
     "site_name_suggestions",
+    "source_snapshot_load",
 ]
 
 
