@@ -31,6 +31,7 @@ WRITING_JOBS = [
     "silent_feed_alerts",
     "site_name_suggestions",
     "source_snapshot_load",
+    "unusual_forecasts_stream",
 ]
 
 
