@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import posixpath
 import re
+import string
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
@@ -26,7 +27,12 @@ from prognos.llm.storage import new_folder, stored
 
 #: Words, and pieces of words, whose ids a task remembers.
 REMEMBERED = 600_000
-PLAIN_WORD = re.compile(rb"([A-Za-z]+)([.,]?)")
+#: The letters of Western European languages.
+LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+#: Every ASCII mark but the apostrophe, which tokenizers may keep with the letters behind it.
+MARKS = string.punctuation.replace("'", "")
+#: Letters, then marks; either may be missing.
+PLAIN_WORD = re.compile(f"([{LETTERS}]*)([{re.escape(MARKS)}]*)")
 
 
 class Remembered(dict):
@@ -47,36 +53,47 @@ class WordEncoder:
     """Encodes texts word by word, for tokenizers that never join characters across white space.
 
     Most words of a corpus repeat, so their ids are looked up, in the bytes that files hold; a new word goes through the
-    tokenizer's own normalizer, splitter and model. `largest` is an id that has to fit besides the tokenizer's own.
+    tokenizer's own normalizer, splitter and model. Normalizing and splitting take far longer than the model, so for plain
+    words they are replaced by what they make of each letter and of each run of marks. `largest` is an id that has to fit
+    besides the tokenizer's own.
     """
 
     def __init__(self, path: str, largest: int = 0):
         self.tokenizer = Tokenizer.from_file(path)
         self.id_type = np.dtype("<u2" if max(largest, self.tokenizer.get_vocab_size()) <= 0xFFFF else "<u4")
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.words, self.pieces = Remembered(self._word), Remembered(self._piece)
-        # Whether ASCII letters with a mark behind them split into just these, in lower case.
-        self.plain = all(self._split(f"Ab{mark}") == ["ab", mark] for mark in ".,")
+        self.model = self.tokenizer.model
+        self.words, self.pieces, self.marks = Remembered(self._word), Remembered(self._piece), Remembered(self._in_pieces)
+        self.letters = {ord(letter): "".join(self._split(letter)) for letter in LETTERS}
+        # Whether letters stay together and change one by one, marks split off, and no special string hides in such a word.
+        self.plain = (
+            self._split(LETTERS) == [LETTERS.translate(self.letters)]
+            and all(self._split(f"Ab{mark}") == self._split("Ab") + self._split(mark) for mark in MARKS)
+            and not any(PLAIN_WORD.fullmatch(special) for special in self.special)
+        )
 
     def _bytes(self, ids: list[int]) -> bytes:
         return np.array(ids, self.id_type).tobytes()
 
-    def _piece(self, piece: bytes) -> bytes:
-        return self._bytes([token.id for token in self.tokenizer.model.tokenize(piece.decode())])
+    def _piece(self, piece: str) -> bytes:
+        return self._bytes([token.id for token in self.model.tokenize(piece)])
 
     def _split(self, text: str) -> list[str]:
         own = self.tokenizer
         return [piece for piece, _ in own.pre_tokenizer.pre_tokenize_str(own.normalizer.normalize_str(text))]
 
+    def _in_pieces(self, text: str) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, self._split(text)))
+
     def _word(self, word: bytes) -> bytes:
-        if self.plain and (found := PLAIN_WORD.fullmatch(word)):
-            letters, mark = found.groups()
-            ids = self.pieces[letters.lower()]
-            return ids + self.pieces[mark] if mark else ids
         text = word.decode()
+        if self.plain and (found := PLAIN_WORD.fullmatch(text)):
+            letters, marks = found.groups()
+            ids = self.pieces[letters.translate(self.letters)] if letters else b""
+            return ids + self.marks[marks] if marks else ids
         if any(s in text for s in self.special):
             return self._bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        return b"".join(self.pieces[piece.encode()] for piece in self._split(text))
+        return self._in_pieces(text)
 
     def encoded(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned integers of `id_type`."""

@@ -283,6 +283,19 @@ def test_packing_places_every_character_once(docs, near_copies):
         assert [at for at, _ in sorted(parts)] == ends[:-1].tolist() and ends[-1] <= 1000
 
 
+def test_new_words_of_letters_and_marks_are_encoded_without_the_splitter(monkeypatch):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, split = tokens.WordEncoder(path), []
+    own = encoder._split
+    monkeypatch.setattr(encoder, "_split", lambda text: split.append(text) or own(text))
+    text = " ".join(f"{a}{b}{mark}" for a in ("Straße", "ÉTÉ", "ciÓn", "word") for b in tokens.LETTERS for mark in ("", ",", "###", "..."))
+    text += " *** (x) e\u0301te\u0301 ΟΔΟΣ, don't."
+    assert encoder.encode(text) == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert sorted(split) == sorted([",", "###", "...", "***", "(x)", "e\u0301te\u0301", "ΟΔΟΣ,", "don't."])
+
+
 def test_token_files_match_the_tokenizer(docs):
     from tokenizers import Tokenizer
 
